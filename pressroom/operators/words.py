@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.text import tokens
+from pressroom.session import cut_lineage
 
 RANK_ORDER = (F.col("count").desc(), F.col("word").asc())
 
@@ -50,12 +51,14 @@ def rank_words(counts: DataFrame) -> DataFrame:
     the same partitions.
     """
     sorted_counts = counts.repartitionByRange(*RANK_ORDER).sortWithinPartitions(*RANK_ORDER)
-    indexed = sorted_counts.select(
-        "word",
-        "count",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row_id"),
-    ).checkpoint()
+    indexed = cut_lineage(
+        sorted_counts.select(
+            "word",
+            "count",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_row_id"),
+        )
+    )
     sizes = indexed.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster's own settings take precedence.
 RECOMMENDED_CONF = {
@@ -35,13 +35,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
     if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a folder shared by all executors"
-        )
+        # Unset: fall back to the warehouse, which every executor can reach.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        found = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir() or found
     return found
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared checkpoint folder, unique per call."""
     return f"{checkpoint_dir(spark).rstrip('/')}/pressroom/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a
+    DataFrame that reads it back, so a lost executor re-reads files instead
+    of recomputing a long plan."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
