@@ -31,6 +31,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     inputs already have many splits and are left alone, so no shuffle is
     added where the scan is parallel on its own.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
