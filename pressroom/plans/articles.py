@@ -13,7 +13,7 @@ from pressroom.functions.text import clean_content as clean
 from pressroom.functions.text import escape_markup as escape
 from pressroom.functions.text import url_domain as domain_of
 from pressroom.functions.text import url_key, url_slug as slug_of
-from pressroom.operators import extract, words
+from pressroom.operators import extract, sketches, words
 from pressroom.sources.tables import read_table, scan_pages as scan
 
 PAGE_COLUMNS = ("page_id", "url", "fetched_at", "status", "html")
@@ -212,3 +212,21 @@ def duplicate_content(spark: SparkSession, base: str) -> DataFrame:
     return grouped.filter(F.col("url_keys") >= 2).select(
         "first_page_id", "pages", "url_keys", F.col("chars").cast("long")
     )
+
+
+def approx_top_words(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    return sketches.approx_top_words(words.words(articles(spark, base)), k)
+
+
+def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_distinct_words(words.words(articles(spark, base), "content", "domain"))
+
+
+def approx_token_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    arts = articles(spark, base)
+    lengths = words.article_token_counts(arts).join(arts.select("page_id", "domain"), "page_id")
+    return sketches.approx_token_quantiles(lengths)
+
+
+def near_duplicate_articles(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.near_duplicate_articles(articles(spark, base).select("page_id", "content"))
