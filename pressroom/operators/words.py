@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from pressroom.functions.text import tokens
 from pressroom.session import cut_lineage
 
-RANK_ORDER = (F.col("count").desc(), F.col("word").asc())
+
+
+def rank_order() -> tuple:
+    """Count descending, then word ascending in code point order."""
+    return (F.col("count").desc(), F.col("word").asc())
 
 
 def tokenize(articles: DataFrame, key: str = "page_id") -> DataFrame:
@@ -36,7 +40,7 @@ def word_count(df: DataFrame, column: str = "content") -> DataFrame:
 
 def ranked(counts: DataFrame) -> DataFrame:
     """Counts ordered by count descending, then word in code point order."""
-    return counts.orderBy(*RANK_ORDER)
+    return counts.orderBy(*rank_order())
 
 
 def rank_words(counts: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def rank_words(counts: DataFrame) -> DataFrame:
     is broadcast back.  The sorted data is checkpointed so both passes see
     the same partitions.
     """
-    sorted_counts = counts.repartitionByRange(*RANK_ORDER).sortWithinPartitions(*RANK_ORDER)
+    sorted_counts = counts.repartitionByRange(*rank_order()).sortWithinPartitions(*rank_order())
     indexed = cut_lineage(
         sorted_counts.select(
             "word",
@@ -73,15 +77,15 @@ def rank_words(counts: DataFrame) -> DataFrame:
     return (
         indexed.join(F.broadcast(offsets), "_part")
         .select("word", "count", (F.col("_offset") + in_partition + 1).alias("rank"))
-        .orderBy(*RANK_ORDER)
+        .orderBy(*rank_order())
     )
 
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent words with rank 1..k (a top-k sort, no full sort)."""
-    top = counts.orderBy(*RANK_ORDER).limit(k)
+    top = counts.orderBy(*rank_order()).limit(k)
     return top.select(
-        "word", "count", F.row_number().over(Window.orderBy(*RANK_ORDER)).alias("rank")
+        "word", "count", F.row_number().over(Window.orderBy(*rank_order())).alias("rank")
     ).orderBy("rank")
 
 
@@ -99,7 +103,7 @@ def domain_top_words(domain_counts: DataFrame, k: int = 10) -> DataFrame:
     shuffle, so a domain holding much of the corpus sends only k rows per
     map task.
     """
-    order = Window.partitionBy("domain").orderBy(*RANK_ORDER)
+    order = Window.partitionBy("domain").orderBy(*rank_order())
     return (
         domain_counts.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)

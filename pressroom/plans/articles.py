@@ -230,3 +230,61 @@ def approx_token_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_articles(spark: SparkSession, base: str) -> DataFrame:
     return sketches.near_duplicate_articles(articles(spark, base).select("page_id", "content"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose answer needs no HTML
+# parsing, over views named after the tables; the tests compare each job with it.
+_URL_PARTS_RE = (
+    r"'(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?(\[[^\]]*\]|[^:/?#]*)(:[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$'"
+)
+
+
+def _url_key_sql(col: str) -> str:
+    def part(i: int) -> str:
+        return f"regexp_extract({col}, {_URL_PARTS_RE}, {i})"
+
+    return (
+        f"CASE WHEN regexp_matches({col}, {_URL_PARTS_RE}) THEN "
+        f"lower({part(1)}) || '://' || {part(2)} || lower({part(3)}) || {part(4)} || "
+        f"CASE WHEN {part(5)} = '' THEN '/' ELSE {part(5)} END || "
+        f"CASE WHEN length({part(6)}) > 1 THEN '?' || "
+        f"array_to_string(list_sort(string_split(substr({part(6)}, 2), '&')), '&') ELSE '' END "
+        f"ELSE {col} END"
+    )
+
+
+def _domain_sql(col: str) -> str:
+    host = (
+        f"lower(regexp_extract({col}, "
+        r"'^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#]*)', 1))"
+    )
+    return f"nullif(regexp_replace({host}, '^\\[(.*)\\]$', '\\1'), '')"
+
+
+URL_DOMAIN_SQL = f"SELECT url, {_domain_sql('url')} AS domain FROM (SELECT DISTINCT url FROM crawled_pages)"
+
+CANONICAL_URLS_SQL = f"SELECT url, {_url_key_sql('url')} AS url_key FROM (SELECT DISTINCT url FROM crawled_pages)"
+
+SCAN_PAGES_SQL = """
+SELECT DISTINCT page_id, url, fetched_at, html FROM crawled_pages
+WHERE status BETWEEN 200 AND 299 AND html IS NOT NULL
+"""
+
+CRAWL_STATUS_SUMMARY_SQL = f"""
+WITH pages AS (SELECT DISTINCT page_id, url, status,
+                      html IS NOT NULL AND length(html) > 0 AS has_html FROM crawled_pages)
+SELECT {_domain_sql('url')} AS host, status, count(*) AS fetches,
+       count(*) FILTER (WHERE has_html) AS with_html,
+       count(DISTINCT {_url_key_sql('url')}) AS distinct_urls
+FROM pages GROUP BY 1, 2
+"""
+
+LATEST_PAGE_SNAPSHOT_SQL = f"""
+WITH pages AS ({SCAN_PAGES_SQL}),
+keyed AS (SELECT *, {_url_key_sql('url')} AS url_key FROM pages)
+SELECT url_key, page_id, url, fetched_at, html, fetch_count
+FROM (SELECT *, count(*) OVER (PARTITION BY url_key) AS fetch_count,
+             row_number() OVER (PARTITION BY url_key ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM keyed)
+WHERE rn = 1
+"""
