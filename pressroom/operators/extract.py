@@ -36,16 +36,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def chosen_candidate(candidates: Column, pick: str = PICK_LAST_PAIR) -> Column:
-    """The candidate the extraction keeps, or NULL when nothing matched.
+def winning_matches(candidates: Column) -> Column:
+    """The candidates of the highest-numbered rule that has any match."""
+    winner = F.array_max(F.transform(candidates, lambda c: c["rule"]))
+    return F.filter(candidates, lambda c: c["rule"] == winner)
+
 
-    The highest-numbered rule with any match wins.  With ``last_pair`` one
-    match is taken as is, and of several only the last two in start-tag order
-    count: the longer wins, a tie goes to the earlier.  ``longest`` takes the
-    first longest match of the winning rule instead.
+def chosen_candidate(matches: Column, pick: str = PICK_LAST_PAIR) -> Column:
+    """The match the extraction keeps among the winning rule's ``matches``
+    (in start-tag order), or NULL when there is none.
+
+    With ``last_pair`` one match is taken as is, and of several only the
+    last two count: the longer wins, a tie goes to the earlier.  ``longest``
+    takes the first longest match instead.
     """
-    winner = F.array_max(F.transform(candidates, lambda c: c["rule"]))
-    matches = F.filter(candidates, lambda c: c["rule"] == winner)
     if pick == PICK_LONGEST:
         longest = F.array_max(F.transform(matches, lambda c: c["len"]))
         return F.element_at(F.filter(matches, lambda c: c["len"] == longest), 1)
@@ -64,59 +68,61 @@ def chosen_candidate(candidates: Column, pick: str = PICK_LAST_PAIR) -> Column:
 def with_content(parsed: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
     """Add ``rule`` and ``content`` (the chosen element's exact source span,
     '' when no rule matched)."""
-    chosen = chosen_candidate(F.col("candidates"), pick)
+    matched = parsed.withColumn("_matches", winning_matches(F.col("candidates")))
+    chosen = matched.withColumn("_chosen", chosen_candidate(F.col("_matches"), pick))
     return (
-        parsed.withColumn("_chosen", chosen)
-        .withColumn("rule", F.col("_chosen.rule"))
+        chosen.withColumn("rule", F.col("_chosen.rule"))
         .withColumn(
             "content",
             F.when(F.col("_chosen").isNull(), F.lit("")).otherwise(
                 F.col("html").substr(F.col("_chosen.start"), F.col("_chosen.len"))
             ),
         )
-        .drop("_chosen")
+        .drop("_chosen", "_matches")
     )
 
 
+def once_per_page(rows: DataFrame, key: str = "page_id") -> DataFrame:
+    """Drop the repeated copies an at-least-once writer left.
+
+    Copies of a fetch are identical, so whole projected rows are compared:
+    a hash aggregate on narrow columns, combined map-side, with no sort of
+    the page text.  On a stream only the key is remembered in the state
+    store, so state grows with the number of pages, not their text.
+    """
+    if rows.isStreaming:
+        return rows.dropDuplicates([key])
+    return rows.distinct()
+
+
 def extract_title(pages: DataFrame) -> DataFrame:
     """page_id, title: the first title text with character references decoded,
     untrimmed; NULL without a title element or text."""
-    return parse_pages(pages).select("page_id", "title").dropDuplicates(["page_id"])
+    return once_per_page(parse_pages(pages).select("page_id", "title"))
 
 
 def content_candidates(pages: DataFrame) -> DataFrame:
     """One row per element matching a content rule: page_id, rule, pos, start, len."""
-    return (
-        parse_pages(pages)
-        .select("page_id", F.inline("candidates"))
-        .dropDuplicates(["page_id", "rule", "pos"])
-    )
+    return once_per_page(parse_pages(pages).select("page_id", F.inline("candidates")))
 
 
 def select_content(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
     """page_id, rule, content: the main-content element of each page."""
-    return (
-        with_content(parse_pages(pages), pick)
-        .select("page_id", "rule", "content")
-        .dropDuplicates(["page_id"])
-    )
+    return once_per_page(with_content(parse_pages(pages), pick).select("page_id", "rule", "content"))
 
 
 def articles_with_rule(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
     """Every successful fetch with title, rule and content, before filtering
     (each page_id once)."""
-    return (
-        with_content(parse_pages(pages), pick)
-        .select(
+    return once_per_page(
+        with_content(parse_pages(pages), pick).select(
             "page_id",
             url_domain(F.col("url")).alias("domain"),
             "url",
-            "fetched_at",
             "title",
             "rule",
             "content",
         )
-        .dropDuplicates(["page_id"])
     )
 
 
@@ -126,9 +132,8 @@ def extract_articles(pages: DataFrame, pick: str = PICK_LAST_PAIR, keep=("page_i
     content are dropped.  ``keep`` names extra page columns to carry along."""
     extra = [c for c in keep if c != "page_id"]
     parsed = with_content(parse_pages(pages), pick)
-    return (
-        parsed.filter(F.col("title").isNotNull() & (F.col("content") != ""))
-        .select(
+    return once_per_page(
+        parsed.filter(F.col("title").isNotNull() & (F.col("content") != "")).select(
             "page_id",
             url_domain(F.col("url")).alias("domain"),
             "url",
@@ -137,7 +142,6 @@ def extract_articles(pages: DataFrame, pick: str = PICK_LAST_PAIR, keep=("page_i
             F.lit(None).cast("string").alias("date_published"),
             *extra,
         )
-        .dropDuplicates(["page_id"])
     )
 
 
@@ -182,10 +186,7 @@ def article_rejects(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
         .otherwise(reject_reason(url_domain(F.col("url")), F.col("url"), F.col("title")))
         .alias("reason"),
     )
-    return (
-        failed.unionByName(parsed.filter(F.col("reason").isNotNull()))
-        .dropDuplicates(["page_id"])
-    )
+    return once_per_page(failed.unionByName(parsed.filter(F.col("reason").isNotNull())))
 
 
 def content_rule_usage(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:

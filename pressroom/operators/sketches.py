@@ -72,10 +72,10 @@ def approx_token_quantiles(lengths: DataFrame) -> DataFrame:
     )
 
 
-def shingle_hashes(content) -> F.Column:
+def shingle_hashes(words: F.Column) -> F.Column:
     """Distinct 64-bit hashes of every run of SHINGLE_TOKENS consecutive
-    words (the whole word list when it is shorter)."""
-    words = tokens(content)
+    words of a word array (the whole list when it is shorter).  Pass a
+    column that already holds the array, so it is not re-split per shingle."""
     n = F.size(words)
     starts = F.sequence(F.lit(1), F.greatest(n - SHINGLE_TOKENS + 1, F.lit(1)))
     shingles = F.transform(
@@ -108,7 +108,8 @@ def near_duplicate_articles(articles: DataFrame) -> DataFrame:
     reps = (
         digests.groupBy("digest")
         .agg(F.min("page_id").alias("rep"), F.first("content").alias("content"))
-        .select("digest", "rep", shingle_hashes(F.col("content")).alias("shingles"))
+        .select("digest", "rep", tokens(F.col("content")).alias("_words"))
+        .select("digest", "rep", shingle_hashes(F.col("_words")).alias("shingles"))
     )
     signed = cut_lineage(
         reps.select("digest", "shingles", minhash(F.col("shingles"), LSH_BANDS * LSH_ROWS).alias("_sig"))

@@ -156,7 +156,7 @@ def crawl_status_summary(spark: SparkSession, base: str) -> DataFrame:
     pages = (
         read_table(spark, base, "crawled_pages")
         .select("page_id", "url", "status", (F.col("html").isNotNull() & (F.length("html") > 0)).alias("has_html"))
-        .dropDuplicates(["page_id"])
+        .distinct()
     )
     return pages.groupBy(domain_of(F.col("url")).alias("host"), "status").agg(
         F.count("*").alias("fetches"),

@@ -55,8 +55,4 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     An at-least-once writer may store a fetch twice; the copies are identical
     so any one is kept.
     """
-    return (
-        successful_fetches(pages)
-        .select("page_id", "url", "fetched_at", "html")
-        .dropDuplicates(["page_id"])
-    )
+    return successful_fetches(pages).select("page_id", "url", "fetched_at", "html").distinct()
