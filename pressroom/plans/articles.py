@@ -167,31 +167,52 @@ def crawl_status_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def changed_articles(spark: SparkSession, base: str) -> DataFrame:
     """For each article after the first fetch of its canonical URL: whether
-    its content differs from the fetch just before it.
+    its content differs from the fetch just before it."""
+    arts = articles(spark, base, keep=("page_id", "fetched_at"))
+    return successive_changes(arts)
 
-    Content is compared through a SHA-256 digest plus its length, so the
-    ordered window carries two small columns instead of whole pages.
+
+
+def successive_changes(arts: DataFrame) -> DataFrame:
+    """page_id, url_key, prev_page_id, fetched_at, changed for every article
+    that has an earlier fetch (by fetched_at, then page_id) of its url_key.
+
+    Content is compared through a SHA-256 digest plus its length, so no
+    window carries page text.  The previous fetch is found in two levels:
+    inside each (url_key, hour) slot with a window, and for the first fetch
+    of a slot from the last fetch of the URL's previous non-empty slot, taken
+    from a per-slot table with one row per URL and hour.
     """
-    arts = articles(spark, base, keep=("page_id", "fetched_at")).select(
+    keyed = arts.select(
         "page_id",
         url_key(F.col("url")).alias("url_key"),
         "fetched_at",
-        F.sha2(F.col("content"), 256).alias("_digest"),
-        F.length("content").alias("_chars"),
+        F.date_trunc("hour", F.col("fetched_at")).alias("_slot"),
+        F.struct(
+            F.col("page_id").alias("page_id"),
+            F.sha2(F.col("content"), 256).alias("digest"),
+            F.length("content").alias("chars"),
+        ).alias("_me"),
     )
-    order = Window.partitionBy("url_key").orderBy("fetched_at", "page_id")
-    return (
-        arts.select(
-            "page_id",
-            "url_key",
-            F.lag("page_id").over(order).alias("prev_page_id"),
-            "fetched_at",
-            (
-                (F.lag("_digest").over(order) != F.col("_digest"))
-                | (F.lag("_chars").over(order) != F.col("_chars"))
-            ).alias("changed"),
-        )
-        .filter(F.col("prev_page_id").isNotNull())
+    in_slot = Window.partitionBy("url_key", "_slot").orderBy("fetched_at", "page_id")
+    local = keyed.withColumn("_prev", F.lag("_me").over(in_slot))
+    last_of_slot = keyed.groupBy("url_key", "_slot").agg(
+        F.max_by("_me", F.struct("fetched_at", "page_id")).alias("_last")
+    )
+    across = Window.partitionBy("url_key").orderBy("_slot")
+    carried = last_of_slot.select(
+        "url_key", "_slot", F.lag("_last").over(across).alias("_carried")
+    )
+    resolved = local.join(carried, ["url_key", "_slot"], "left").withColumn(
+        "_prev", F.coalesce(F.col("_prev"), F.col("_carried"))
+    )
+    changed = (F.col("_prev.digest") != F.col("_me.digest")) | (F.col("_prev.chars") != F.col("_me.chars"))
+    return resolved.filter(F.col("_prev").isNotNull()).select(
+        "page_id",
+        "url_key",
+        F.col("_prev.page_id").alias("prev_page_id"),
+        "fetched_at",
+        changed.alias("changed"),
     )
 
 

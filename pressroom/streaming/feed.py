@@ -312,6 +312,18 @@ def _first_sighting(key, groups: Iterator[pd.DataFrame], state: GroupState) -> I
     yield first[["url", "batch_start", "file_name", "line_no", "domain", "title"]]
 
 
+def _first_per_url_in_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Map-side reduction: at most one row per url leaves each partition, so a
+    # url repeated many times in one batch reaches the state store as few rows.
+    order = ["url", "batch_start", "file_name", "line_no"]
+    kept = None
+    for chunk in chunks:
+        both = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
+        kept = both.sort_values(order).drop_duplicates("url", keep="first")
+    if kept is not None and len(kept):
+        yield kept
+
+
 def stream_new_articles(spark, feed_dir, known_urls: DataFrame, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
     """Pass each url the first time it is ever seen (and never when
     ``known_urls`` holds it); the set of seen urls lives in the state store,
@@ -322,7 +334,8 @@ def stream_new_articles(spark, feed_dir, known_urls: DataFrame, out, checkpoint,
     fresh = lines.join(known_urls.select("url").distinct(), "url", "left_anti").select(
         "url", "batch_start", "file_name", "line_no", "domain", "title"
     )
-    passed = fresh.groupBy("url").applyInPandasWithState(
+    reduced = fresh.mapInPandas(_first_per_url_in_partition, FIRST_SEEN)
+    passed = reduced.groupBy("url").applyInPandasWithState(
         _first_sighting, FIRST_SEEN, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
 

@@ -32,3 +32,22 @@ def test_word_count_and_top_words(spark):
     assert {(r.domain, r.word) for r in best} == {("x.example", "a"), ("y.example", "<p>a"), (None, "")}
     prof = {r.page_id: (r.tokens, r.distinct_tokens, r.chars) for r in words.article_token_counts(arts).collect()}
     assert prof == {1: (4, 3, 7), 2: (2, 2, 6), 3: (1, 1, 0)}
+
+
+def test_successive_changes_across_slots(spark):
+    import datetime as dt
+
+    from pressroom.plans.articles import successive_changes
+
+    t = dt.datetime(2026, 3, 2, 10, 0, 0)
+    rows = [
+        (1, "http://a.example/x", t, "c1"),
+        (2, "HTTP://A.example/x#f", t + dt.timedelta(minutes=5), "c1"),
+        (3, "http://a.example/x", t + dt.timedelta(hours=5), "c2"),
+        (4, "http://a.example/x", t + dt.timedelta(hours=5), "c2"),
+        (5, "http://a.example/x", t + dt.timedelta(days=2), "c2"),
+        (6, "http://b.example/y", t, "z"),
+    ]
+    arts = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, content string")
+    got = {r.page_id: (r.prev_page_id, r.changed) for r in successive_changes(arts).collect()}
+    assert got == {2: (1, False), 3: (2, True), 4: (3, False), 5: (4, False)}
