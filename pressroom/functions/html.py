@@ -64,7 +64,10 @@ def _story_links(row_class: str):
     return links
 
 
-_page_parts_udf = F.pandas_udf(_page_parts, PAGE_PARTS)
+# Marked non-deterministic so the optimizer never copies the scan into a
+# pushed-down filter: each page is scanned exactly once, after the input has
+# been spread over the cluster.
+_page_parts_udf = F.pandas_udf(_page_parts, PAGE_PARTS).asNondeterministic()
 
 
 def page_parts(html: Column) -> Column:
@@ -78,4 +81,4 @@ def story_links(html: Column, row_class: str = "athing") -> Column:
     ``a`` elements directly under a ``td`` whose parent's class is exactly
     ``row_class``."""
     udf = F.pandas_udf(_story_links(row_class), T.ArrayType(T.StringType()))
-    return udf(html)
+    return udf.asNondeterministic()(html)
