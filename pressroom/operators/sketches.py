@@ -105,8 +105,12 @@ def near_duplicate_articles(articles: DataFrame) -> DataFrame:
     """
     digests = articles.select("page_id", F.sha2("content", 256).alias("digest"), "content")
     members = digests.select("page_id", "digest")
+    # MinHash costs CPU, not bytes: fix the partition count so adaptive
+    # coalescing cannot fold the signing into a single task.
+    parts = int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reps = (
-        digests.groupBy("digest")
+        digests.repartition(parts, "digest")
+        .groupBy("digest")
         .agg(F.min("page_id").alias("rep"), F.first("content").alias("content"))
         .select("digest", "rep", tokens(F.col("content")).alias("_words"))
         .select("digest", "rep", shingle_hashes(F.col("_words")).alias("shingles"))
