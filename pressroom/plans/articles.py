@@ -253,7 +253,7 @@ def near_duplicate_articles(spark: SparkSession, base: str) -> DataFrame:
     return sketches.near_duplicate_articles(articles(spark, base).select("page_id", "content"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs whose answer needs no HTML
+# DuckDB SQL stating the result of the jobs whose answer needs no HTML
 # parsing, over views named after the tables; the tests compare each job with it.
 _URL_PARTS_RE = (
     r"'(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?(\[[^\]]*\]|[^:/?#]*)(:[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$'"

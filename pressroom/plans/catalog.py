@@ -80,7 +80,7 @@ def articles_from_json(spark: SparkSession, base: str) -> DataFrame:
     return parse_json_articles(read_table(spark, base, "api_articles"))
 
 
-# Reference SQL (DuckDB dialect) stating what the catalog and feed jobs return,
+# DuckDB SQL stating what the catalog and feed jobs return,
 # over views named after the tables; the tests compare each job with it.
 CATALOG_DUPLICATE_URLS_SQL = """
 SELECT url, count(*) AS rows, min(date_stored) AS first_stored,

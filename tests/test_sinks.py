@@ -1,4 +1,5 @@
-"""Ingest sinks: retries replace, never duplicate; feed files decode back."""
+"""Ingest sinks on made-up articles: retries replace, never duplicate; feed
+files decode back."""
 
 import datetime as dt
 import os
