@@ -79,7 +79,9 @@ def file_time(file_name: Column) -> Column:
     """UTC time written in a feed file's name (after the last '/'), or NULL."""
     base = F.element_at(F.split(file_name, "/", -1), -1)
     stamp = F.regexp_extract(base, FILE_TIME_PATTERN, 1)
-    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmss")))
+    # The name is in UTC: parse it with an explicit zone, not the session's.
+    parsed = F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX"))
+    return F.when(stamp != "", parsed)
 
 
 def feed_file_audit(lines: DataFrame) -> DataFrame:
