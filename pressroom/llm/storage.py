@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressroom.session import scratch_dir
 
@@ -25,3 +26,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with a column position, from 0 in the given order.
+
+    Rows are sorted by range, not in one task; only the row count of each
+    partition reaches the driver.
+    """
+    rows = saved(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}),
+        "numbered",
+    )
+    counts = dict(rows.groupBy("_part").count().collect())
+    offsets, seen = [], 0
+    for part in sorted(counts):
+        offsets += [F.lit(part), F.lit(seen - (part << 33))]
+        seen += counts[part]
+    if not offsets:
+        return rows.drop("_part")
+    shifted = F.col("position") + F.element_at(F.create_map(*offsets), F.col("_part"))
+    return rows.withColumn("position", shifted).drop("_part")
