@@ -27,14 +27,14 @@ def test_finds_copies_and_new_parameters(found):
     texts = [
         "Some words before. " + ITEM + " Some words after.",
         changed,
-        ITEM.upper().replace("MARIA", "Maria") + " " + OTHER,
+        ITEM.lower().replace("maria", "Maria").replace("a train", "A train") + " " + OTHER,
         "nothing of the kind is in this text, " * 50,
         " ".join(ITEM.split()[:12]),
         None,
         "",
         "3 miles",
     ]
-    assert found(texts) == [(0, 1), (1, 1), (2, 2)] or found(texts) == [(0, 1), (1, 1), (2, 1), (2, 2)]
+    assert found(texts) == [(0, 1), (1, 1), (2, 1), (2, 2)]
 
 
 def test_slots_must_be_filled_alike(found):
