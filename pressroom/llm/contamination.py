@@ -12,15 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm.storage import saved, table
+from pressroom.llm.storage import broadcast_if_small, saved, table
 
 WINDOW = 8  # a power of two
 # Share of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
 # Words in a window that must not be placeholders.
 MIN_LITERALS = 4
-# Benchmark windows sent to every executor at 24 bytes each; more are shuffled.
-BROADCAST_WINDOWS = 2_000_000
 
 UNITS = (
     "mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|l|s|sec|min|h|hr|hrs|ms|hz|khz|mhz|ghz|w|kw|mw|v|a|j|kj|cal|kcal|"
@@ -90,19 +88,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     known = saved(windows(items, "item_id").join(literal, ["item_id", "at"]).distinct(), "item-windows")
     totals = known.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
     lookup = known.select("item_id", F.col("at").alias("item_at"), "window")
-    if known.count() <= BROADCAST_WINDOWS:
-        lookup = F.broadcast(lookup)
     # Windows in line: the same distance between the places in both texts.
     runs = (
         windows(docs, "doc_id")
-        .join(lookup, "window")
+        .join(broadcast_if_small(lookup), "window")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.count_distinct("item_at").alias("found"), F.min("item_at").alias("first"), F.max("item_at").alias("last"))
     )
     enough = F.col("found") >= min_coverage * F.col("windows")
     runs = saved(runs.join(totals, "item_id").filter(enough), "runs")
+    suspects = docs.select("doc_id", "text").join(
+        broadcast_if_small(runs.select("doc_id").distinct()), "doc_id", "left_semi"
+    )
     values = (
-        docs.select("doc_id", "text")
+        suspects
         .join(runs.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "first", "last", "found", "windows")).alias("runs")), "doc_id")
         .select("doc_id", "runs", marked_words(F.col("text")).alias("words"))
         .select(

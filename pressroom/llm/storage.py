@@ -49,3 +49,16 @@ def numbered(df: DataFrame, *order: Column) -> DataFrame:
         return rows.drop("_part")
     shifted = F.col("position") + F.element_at(F.create_map(*offsets), F.col("_part"))
     return rows.withColumn("position", shifted).drop("_part")
+
+
+# Rows of ids sent to every executor: some 16 bytes each.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """``ids`` (a table of few narrow columns) for a join with whole texts.
+
+    Up to BROADCAST_ROWS rows go to every executor, so that the texts stay where
+    they are; a larger table is joined by a shuffle.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
