@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.llm import contamination, language, mixing, secret_scan, simhash
-from pressroom.llm.storage import saved, table
+from pressroom.llm.storage import broadcast_if_small, saved, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -27,13 +27,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
     that repeat a doc_id stay or go together."""
     groups = simhash.near_duplicates(docs)
     copies = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(saved(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(saved(copies, "copies")), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = contamination.contaminated(docs, table(spark, base, "benchmark"))
-    return docs.join(saved(leaks.select("doc_id"), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(saved(leaks.select("doc_id"), "leaks")), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
