@@ -4,7 +4,7 @@ An ingest run validates first, materialises the accepted articles once in
 the shared checkpoint folder (so the HTML scan is not repeated for each
 sink), then writes bodies, catalog rows and rejects, and publishes the feed
 last.  Sinks are partitioned by run id; rerunning a run id replaces its own
-output and leaves every other run untouched.
+output and leaves every other run untouched.  A run without an id gets a new one.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def store_article_rows(
     columns, body and feed, read from the materialised run.
     """
     spark = articles.sparkSession
-    when = stored_at or store.run_stored_at(spark, target.catalog, run_id)
+    when = store.utc(stored_at) if stored_at else store.run_stored_at(spark, target.catalog, run_id)
     reason = extract.reject_reason(F.col("domain"), F.col("url"), F.col("title"))
     if "date_published" not in articles.columns:
         articles = articles.withColumn("date_published", F.lit(None).cast("string"))
@@ -129,24 +129,26 @@ def crawl_articles(seeds: DataFrame, listings: DataFrame, pages: DataFrame) -> t
 
 
 def ingest_articles(
-    spark: SparkSession, base: str, out: str | None = None, run_id: str = "ingest", stored_at=None
+    spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None, stored_at=None
 ) -> DataFrame:
     """Crawl from the seeds one hop and store every article reached.
 
     Returns the run's catalog rows.
     """
     target = Store(out or scratch_dir(spark, "ingest"))
+    run_id = run_id or store.new_run_id()
     arts, failed = crawl_articles(*_crawl_tables(spark, base))
     run = store_article_rows(arts, target, run_id, stored_at, extra_rejects=failed)
     return run.select(*CATALOG_COLUMNS)
 
 
 def incremental_ingest(
-    spark: SparkSession, base: str, out: str | None = None, run_id: str = "incremental", stored_at=None
+    spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None, stored_at=None
 ) -> DataFrame:
     """As ``ingest_articles``, but only articles whose exact url the catalog
     (stored catalog plus earlier runs in ``out``) lacks, each url once."""
     target = Store(out or scratch_dir(spark, "incremental"))
+    run_id = run_id or store.new_run_id()
     arts, failed = crawl_articles(*_crawl_tables(spark, base))
     stored = read_table(spark, base, "stored_articles")
     known = store.catalog_view(spark, stored, target.catalog)
@@ -171,20 +173,21 @@ def _catalog_schema():
 
 
 def store_articles(
-    spark: SparkSession, base: str, out: str | None = None, run_id: str = "store", stored_at=None
+    spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None, stored_at=None
 ) -> DataFrame:
     """Store every extracted article of the crawl in the three sinks.
 
     Returns page_id, url, body_key, body and feed per stored article.
     """
     target = Store(out or scratch_dir(spark, "store"))
+    run_id = run_id or store.new_run_id()
     pages = read_table(spark, base, "crawled_pages").select("page_id", "url", "status", "html")
     run = store_article_rows(extract.extract_articles(pages), target, run_id, stored_at)
     return run.select("page_id", "url", "body_key", "body", "feed")
 
 
 def json_article_ingest(
-    spark: SparkSession, base: str, out: str | None = None, run_id: str = "json", stored_at=None
+    spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None, stored_at=None
 ) -> DataFrame:
     """Store articles delivered as JSON by site APIs like crawled ones.
 
@@ -192,6 +195,7 @@ def json_article_ingest(
     title or content are dropped; catalog limits apply as usual.
     """
     target = Store(out or scratch_dir(spark, "json-ingest"))
+    run_id = run_id or store.new_run_id()
     parsed = articles_from_json(read_table(spark, base, "api_articles"))
     bad = parsed.filter(F.col("bad_field")).select(
         F.col("response_id").alias("id"), "url", F.lit("bad_field").alias("reason")
@@ -207,20 +211,22 @@ def json_article_ingest(
     return run.select("response_id", *CATALOG_COLUMNS)
 
 
-def write_catalog(spark: SparkSession, base: str, out: str | None = None, run_id: str = "catalog", stored_at=None) -> DataFrame:
+def write_catalog(spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None, stored_at=None) -> DataFrame:
     """Append this run's catalog rows to the stored catalog and read the
     whole catalog back."""
     target = Store(out or scratch_dir(spark, "write-catalog"))
+    run_id = run_id or store.new_run_id()
     pages = read_table(spark, base, "crawled_pages").select("page_id", "url", "status", "html")
     arts = extract.accepted_articles(extract.extract_articles(pages))
-    when = stored_at or store.run_stored_at(spark, target.catalog, run_id)
+    when = store.utc(stored_at) if stored_at else store.run_stored_at(spark, target.catalog, run_id)
     store.write_catalog(catalog_rows(arts, run_id, F.lit(when)), target.catalog, run_id)
     return store.catalog_view(spark, read_table(spark, base, "stored_articles"), target.catalog)
 
 
-def write_feed(spark: SparkSession, base: str, out: str | None = None, run_id: str = "feed") -> DataFrame:
+def write_feed(spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
     """Publish this run's feed records and read every new line back decoded."""
     target = Store(out or scratch_dir(spark, "write-feed"))
+    run_id = run_id or store.new_run_id()
     pages = read_table(spark, base, "crawled_pages").select("page_id", "url", "status", "html")
     arts = extract.accepted_articles(extract.extract_articles(pages))
     lines = arts.select(
@@ -233,7 +239,7 @@ def write_feed(spark: SparkSession, base: str, out: str | None = None, run_id: s
     return decode_feed(back, keep=()).select("content", "domain", "url", "title")
 
 
-def merge_catalog(spark: SparkSession, base: str, out: str | None = None, run_id: str = "merge", stored_at=None) -> DataFrame:
+def merge_catalog(spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None, stored_at=None) -> DataFrame:
     """Upsert this run's articles so each exact url keeps one row.
 
     A url of the run takes the run's row (of several, the latest fetch, ties
@@ -242,6 +248,7 @@ def merge_catalog(spark: SparkSession, base: str, out: str | None = None, run_id
     same run again rewrites the same result.
     """
     root = out or scratch_dir(spark, "merge")
+    run_id = run_id or store.new_run_id()
     pages = read_table(spark, base, "crawled_pages").select("page_id", "url", "fetched_at", "status", "html")
     arts = extract.accepted_articles(extract.extract_articles(pages, keep=("page_id", "fetched_at")))
     newest = arts.groupBy("url").agg(
@@ -251,7 +258,7 @@ def merge_catalog(spark: SparkSession, base: str, out: str | None = None, run_id
     latest = stored.groupBy("url").agg(
         F.max_by(F.struct(*CATALOG_COLUMNS), F.struct("date_stored", "article_id")).alias("_c")
     ).select("_c.*")
-    when = stored_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    when = store.utc(stored_at) if stored_at else store.merge_time(spark, f"{root.rstrip('/')}/merge_times", run_id)
     run_rows = catalog_rows(newest, run_id, F.lit(when)).select(*CATALOG_COLUMNS)
     kept = latest.join(run_rows.select("url"), "url", "left_anti")
     merged = kept.unionByName(run_rows)

@@ -35,11 +35,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
     if not found:
-        # Unset: fall back to the warehouse, which every executor can reach.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        found = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(found)
-        found = spark.sparkContext.getCheckpointDir() or found
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return found
 
 

@@ -240,7 +240,7 @@ def stream_to_catalog(spark, feed_dir, out, rejects, checkpoint, trigger=None, m
     import datetime as dt
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        written_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        written_at = dt.datetime.now(dt.timezone.utc)
         rows = batch_catalog_rows(batch, written_at).persist()
         try:
             write_batch(

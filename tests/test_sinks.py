@@ -4,11 +4,14 @@ files decode back."""
 import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from pressroom.operators.feed import decode_feed
+from pressroom.plans import ingest
 from pressroom.plans.ingest import Store, store_article_rows
+from pressroom.sinks import store
 
 
 def test_store_run_is_idempotent(spark):
@@ -42,3 +45,42 @@ def test_store_run_is_idempotent(spark):
     assert len(lines) == 3 and all(r.ok for r in lines)
     assert {(r.url, r.title) for r in lines} == {("http://a.example/1", "T1"), ("http://b.example/é", 'Té "q"')}
     assert any(r.content == "<p>line\nbreak</p>" for r in lines)
+
+
+def test_runs_without_an_id_keep_each_other(spark, sf001, tmp_path):
+    out = str(tmp_path / "store")
+    first = ingest.write_catalog(spark, sf001, out).count()
+    added = spark.read.parquet(f"{out}/catalog").count()
+    assert added > 0 and ingest.write_catalog(spark, sf001, out).count() == first + added
+
+
+def test_second_incremental_run_stores_nothing(spark, sf001, tmp_path):
+    out = str(tmp_path / "store")
+    ingest.incremental_ingest(spark, sf001, out).collect()
+    stored = spark.read.parquet(f"{out}/catalog").count()
+    assert ingest.incremental_ingest(spark, sf001, out).count() == 0
+    assert spark.read.parquet(f"{out}/catalog").count() == stored
+
+
+def test_merging_again_changes_nothing(spark, sf001, tmp_path):
+    merged = [sorted(map(str, ingest.merge_catalog(spark, sf001, str(tmp_path), "run").collect())) for _ in range(2)]
+    assert merged[0] == merged[1]
+
+
+def test_empty_retry_clears_the_run(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "x", "r")], "id long, url string, reason string")
+    for df in (rows, rows.limit(0)):
+        store.write_rejects(df, str(tmp_path), "run")
+    store.write_rejects(rows, str(tmp_path), "other")
+    assert [r["run_id"] for r in spark.read.parquet(str(tmp_path)).collect()] == ["other"]
+
+
+def test_times_without_a_zone_are_utc(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        when = F.lit(store.utc(dt.datetime(2026, 3, 2, 10)))
+        assert spark.range(1).select(F.unix_timestamp(when)).first()[0] == 1772445600
+    finally:
+        monkeypatch.undo()
+        time.tzset()
