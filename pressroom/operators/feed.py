@@ -32,9 +32,20 @@ def is_object(parsed: Column) -> Column:
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
+def parse_json(value: Column) -> Column:
+    """The text as a VARIANT; NULL unless it is exactly one JSON value.
+
+    The parser stops after the first value, so the text is read as the items of
+    an array: whatever follows the value then makes the array invalid or longer.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = F.variant_get(items, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(items, "$[0]", "variant"))
+
+
 def decode_columns(value: Column) -> dict[str, Column]:
     """Columns ok, reason and the four record fields for a feed line."""
-    parsed = F.try_parse_json(value)
+    parsed = parse_json(value)
     content_type = _field_type(parsed, "content")
     reason = (
         F.when(parsed.isNull(), F.lit("not_json"))

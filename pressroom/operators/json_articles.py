@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.operators.feed import is_object, json_string_field
+from pressroom.operators.feed import is_object, json_string_field, parse_json
 
 ARTICLE_FIELDS = ("domain", "url", "title", "content", "date_published")
 
@@ -14,7 +14,7 @@ def articles_from_json(responses: DataFrame) -> DataFrame:
     """One row per response whose body is a JSON object: the five article
     fields (NULL when missing, null or not a string) and bad_field, true when
     one of them holds a number, object, array or boolean."""
-    parsed = F.try_parse_json(F.col("body"))
+    parsed = parse_json(F.col("body"))
     types = [F.schema_of_variant(F.variant_get(parsed, f"$.{f}", "variant")) for f in ARTICLE_FIELDS]
     bad = F.lit(False)
     for t in types:

@@ -63,3 +63,9 @@ def test_batch_start_and_file_time(spark):
     row = df.select(batch_start(F.col("arrived_at")).alias("b"), file_time(F.col("file_name")).alias("n")).first()
     # 12:37:00 is on the epoch-aligned 3-second grid, so 12:37:01.5 falls in it.
     assert str(row.b) == "2026-03-04 12:37:00" and str(row.n) == "2026-03-04 12:36:57"
+
+
+def test_text_after_the_record_is_not_json(spark):
+    lines = ['{"content": "x"} junk', '{"content": "x"}, {"content": "y"}', '{"content": "x"} ', "", "]["]
+    rows = spark.createDataFrame([(v,) for v in lines], "value string")
+    assert [r["reason"] for r in decode_feed(rows, keep=()).collect()] == ["not_json", "not_json", None, "not_json", "not_json"]
