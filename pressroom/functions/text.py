@@ -6,6 +6,8 @@ generation and need no Python on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,23 +83,38 @@ def strip_tags(content: Column) -> Column:
     return F.regexp_replace(content, STRIP_TAGS_PATTERN, "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _common_indent(text: Column) -> Column:
+    """The longest indentation that all lines with text share; '' for none."""
+    indents = F.regexp_extract_all(text, F.lit(INDENT_PATTERN), 1)
+
+    # The common prefix of the smallest and largest indent is common to all.
+    def prefix(bounds: Column) -> Column:
+        low, high = bounds["low"], bounds["high"]
+        lengths = F.sequence(F.lit(1), F.greatest(F.length(low), F.lit(1)))
+        shared = F.filter(
+            lengths, lambda i: (i <= F.length(low)) & (low.substr(F.lit(1), i) == high.substr(F.lit(1), i))
+        )
+        return F.coalesce(low.substr(F.lit(1), F.size(shared)), F.lit(""))
+
+    extremes = _once(indents, lambda x: F.struct(F.array_min(x).alias("low"), F.array_max(x).alias("high")))
+    return _once(extremes, prefix)
+
+
 def dedent(text: Column) -> Column:
     """Empty whitespace-only lines, then cut the indentation common to all
     other lines (compared character by character; LF is the only break)."""
-    blanked = F.regexp_replace(text, BLANK_LINE_PATTERN, "")
-    indents = F.regexp_extract_all(blanked, F.lit(INDENT_PATTERN), 1)
-    low, high = F.array_min(indents), F.array_max(indents)
-    # The common prefix of the smallest and largest indent is common to all.
-    shared = F.size(
-        F.filter(
-            F.sequence(F.lit(1), F.greatest(F.length(low), F.lit(1))),
-            lambda i: (i <= F.length(low)) & (low.substr(F.lit(1), i) == high.substr(F.lit(1), i)),
-        )
-    )
-    cut = F.coalesce(shared, F.lit(0))
-    lines = F.split(blanked, "\n", -1)
-    dedented = F.array_join(F.transform(lines, lambda line: line.substr(cut + 1, F.lit(1 << 30))), "\n")
-    return F.when(cut > 0, dedented).otherwise(blanked)
+
+    def cut(blanked: Column) -> Column:
+        breaks = F.concat(F.lit("\n"), _common_indent(blanked))
+        cut_lines = F.replace(F.concat(F.lit("\n"), blanked), breaks, F.lit("\n"))
+        return cut_lines.substr(F.lit(2), F.length(cut_lines))
+
+    return _once(F.regexp_replace(text, BLANK_LINE_PATTERN, ""), cut)
 
 
 def collapse_newlines(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Column functions against Python's standard library and worked examples."""
 
 import textwrap
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +77,14 @@ def test_dedent_examples(spark):
     ]
 
 
+def test_dedent_is_linear_in_lines(spark):
+    apply(spark, text.dedent, ["  a"])
+    value = "\n".join(f"        line {i}" for i in range(20_000))
+    began = time.monotonic()
+    assert apply(spark, text.dedent, [value]) == [textwrap.dedent(value)]
+    assert time.monotonic() - began < 5
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet=" \t\r\nab ", max_size=12), min_size=1, max_size=6))
 def test_dedent_matches_textwrap(spark, lines):
