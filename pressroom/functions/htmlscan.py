@@ -50,7 +50,6 @@ SCOPE_STOP = frozenset("applet caption html table td th marquee object template"
 BUTTON_SCOPE_STOP = SCOPE_STOP | {"button"}
 LIST_SCOPE_STOP = SCOPE_STOP | {"ol", "ul"}
 TABLE_SCOPE_STOP = frozenset("html table template".split())
-FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
 # Main-content rules, in evaluation order: (attribute, test, value).
 CONTENT_RULES = (

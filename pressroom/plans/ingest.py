@@ -19,7 +19,7 @@ from pressroom.functions.text import clean_content
 from pressroom.operators import extract
 from pressroom.operators import links as L
 from pressroom.operators.catalog import CATALOG_COLUMNS, catalog_rows
-from pressroom.operators.feed import decode_feed, feed_line
+from pressroom.operators.feed import decode_feed, feed_line, feed_records
 from pressroom.operators.json_articles import articles_from_json
 from pressroom.session import cut_lineage, scratch_dir
 from pressroom.sinks import store
@@ -265,3 +265,19 @@ def merge_catalog(spark: SparkSession, base: str, out: str | None = None, run_id
     path = f"{root.rstrip('/')}/merged"
     store._write_run(merged, path, run_id)
     return spark.read.parquet(f"{path}/{store.RUN_COLUMN}={run_id}").select(*CATALOG_COLUMNS)
+
+
+def _accepted(spark: SparkSession, base: str) -> DataFrame:
+    pages = read_table(spark, base, "crawled_pages").select("page_id", "url", "status", "html")
+    return extract.accepted_articles(extract.extract_articles(pages))
+
+
+def article_catalog_rows(spark: SparkSession, base: str, run_id: str | None = None, stored_at=None) -> DataFrame:
+    """The catalog rows of all storable articles, before any sink has them."""
+    when = store.utc(stored_at or dt.datetime.now(dt.timezone.utc))
+    return catalog_rows(_accepted(spark, base), run_id or store.new_run_id(), F.lit(when))
+
+
+def article_feed_records(spark: SparkSession, base: str) -> DataFrame:
+    """One JSON feed line for each storable article."""
+    return feed_records(_accepted(spark, base))

@@ -84,3 +84,11 @@ def test_times_without_a_zone_are_utc(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_feed_records_decode_to_the_articles_of_the_catalog(spark, sf001):
+    lines = ingest.article_feed_records(spark, sf001).withColumnRenamed("feed", "value")
+    decoded = decode_feed(lines, keep=("page_id",)).collect()
+    rows = {r["page_id"]: r for r in ingest.article_catalog_rows(spark, sf001, "run").collect()}
+    assert rows and all(r["ok"] for r in decoded) and len(decoded) == len(rows)
+    assert all((r["url"], r["title"]) == (rows[r["page_id"]]["url"], rows[r["page_id"]]["title"]) for r in decoded)
