@@ -64,36 +64,49 @@ CONTENT_RULES = (
     ("tag", "equals", "article"),
 )
 
+# A comment, another declaration, an end tag without a name, or the '<' and name of a tag.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)"""
-    r"""|<[!?][^>]*(?:>|\Z)"""
-    r"""|</([A-Za-z][^\t\n\f\r />]*)[^>]*(?:>|\Z)"""
-    r"""|<([A-Za-z][^\t\n\f\r />]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|[!?][^>]*(?:>|\Z)"
+    r"|/(?![A-Za-z])[^>]*(?:>|\Z)"
+    r"|(/?)([A-Za-z][^\t\n\f\r />]*))",
     re.S,
 )
-_ATTR = re.compile(
-    r"""([^\t\n\f\r />"'=][^\t\n\f\r />"'=]*)"""
-    r"""(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:"([^"]*)"|'([^']*)'|([^\t\n\f\r >]*)))?"""
-)
+_ATTR_NAME = re.compile(r"[\t\n\f\r /]*(=?[^\t\n\f\r />=]*)([\t\n\f\r ]*=[\t\n\f\r ]*)?")
+_UNQUOTED = re.compile(r"[^\t\n\f\r >]*")
 _CHARREF = re.compile(r"&(?:#[xX][0-9a-fA-F]+;?|#[0-9]+;?|[A-Za-z][A-Za-z0-9]*;?)")
 _RAW_END = {
     tag: re.compile(r"</" + tag + r"(?=[\t\n\f\r />])", re.I) for tag in RAW_TEXT
 }
 
 
-def _attrs(text: str) -> dict[str, str]:
-    """Attribute names (lower-cased) to raw values; the first of a repeated name wins."""
-    out: dict[str, str] = {}
-    for m in _ATTR.finditer(text):
-        name = m.group(1).lower()
-        if name not in out:
-            value = m.group(2)
-            if value is None:
-                value = m.group(3)
-            if value is None:
-                value = m.group(4) or ""
-            out[name] = value
-    return out
+def _read_tag(page: str, i: int) -> tuple[dict[str, str], int]:
+    """Attributes of the tag whose name ends at ``i``, and the offset behind its '>'.
+
+    Names are lower-cased, values raw; the first of a repeated name wins.  A quote
+    opens a value only right after '='.  The offset is -1 where the page ends
+    inside the tag, which then isn't one.
+    """
+    attrs: dict[str, str] = {}
+    while page[i : i + 1] != ">":
+        m = _ATTR_NAME.match(page, i)
+        name, i = m.group(1), m.end()
+        value = ""
+        if m.group(2) is not None:
+            quote = page[i : i + 1]
+            if quote in ('"', "'"):
+                close = page.find(quote, i + 1)
+                if close < 0:
+                    return attrs, -1
+                value, i = page[i + 1 : close], close + 1
+            else:
+                value = _UNQUOTED.match(page, i).group()
+                i += len(value)
+        if name:
+            attrs.setdefault(name.lower(), value)
+        if i >= len(page):
+            return attrs, -1
+    return attrs, i + 1
 
 
 def unescape_attribute(value: str) -> str:
@@ -128,6 +141,63 @@ class _Open:
         self.link_row = link_row
 
 
+class _OpenElements:
+    """The open elements, with the depths at which each name is open, so that
+    looking one up does not depend on how deep the page nests."""
+
+    def __init__(self):
+        self.elements: list[_Open] = []
+        self.found: list[tuple[int, int, int]] = []  # (rule, start, end) of closed matches
+        self._depths: dict[str, list[int]] = {}
+        self._special: list[int] = []
+        self._barriers: list[int] = []  # special elements that a list item can't close across
+
+    def push(self, element: _Open) -> None:
+        depth = len(self.elements)
+        self.elements.append(element)
+        self._depths.setdefault(element.tag, []).append(depth)
+        if element.tag in SPECIAL:
+            self._special.append(depth)
+            if element.tag not in ("address", "div", "p"):
+                self._barriers.append(depth)
+
+    def close_to(self, depth: int, end_of_target: int, end_of_others: int) -> None:
+        """Close the element at ``depth`` and all above it; none if it is negative."""
+        while 0 <= depth < len(self.elements):
+            element = self.elements.pop()
+            at = len(self.elements)
+            self._depths[element.tag].pop()
+            for depths in (self._special, self._barriers):
+                if depths and depths[-1] == at:
+                    depths.pop()
+            end = end_of_target if at == depth else end_of_others
+            self.found.extend((rule, element.start, end) for rule in element.rules)
+
+    def top_is(self, tags) -> bool:
+        return bool(self.elements) and self.elements[-1].tag in tags
+
+    def deepest(self, tag: str) -> int:
+        depths = self._depths.get(tag)
+        return depths[-1] if depths else -1
+
+    def in_scope(self, tag: str, stops: frozenset) -> int:
+        """Depth of the innermost ``tag`` with no element of ``stops`` above it, or -1."""
+        depth = self.deepest(tag)
+        if depth < 0 or any(self.deepest(stop) > depth for stop in stops):
+            return -1
+        return depth
+
+    def below_no_special(self, tag: str) -> int:
+        """Depth of the innermost ``tag`` with no special element above it, or -1."""
+        depth = self.deepest(tag)
+        return -1 if self._special and self._special[-1] > depth else depth
+
+    def open_item(self, tags) -> int:
+        """Depth of the innermost of ``tags`` that a new item of the same list ends, or -1."""
+        depth = max(self.deepest(tag) for tag in tags)
+        return -1 if self._barriers and self._barriers[-1] > depth else depth
+
+
 def _rules_for(tag: str, attrs: dict[str, str]) -> tuple:
     cls = attrs.get("class")
     ident = attrs.get("id")
@@ -161,164 +231,108 @@ def scan(page: str, want_content: bool = True, link_row_class: str | None = None
     """
     title = None
     title_seen = False
-    found: list[tuple[int, int, int]] = []  # (rule, start, end)
     links: list[str] = []
-    stack: list[_Open] = []
+    stack = _OpenElements()
+    found = stack.found
     n = len(page)
     i = 0
 
-    def close_to(index: int, end_of_target: int, end_of_others: int) -> None:
-        # Pop stack[index:], the element at ``index`` ends at end_of_target.
-        while len(stack) > index:
-            el = stack.pop()
-            if el.rules:
-                end = end_of_target if len(stack) == index else end_of_others
-                for r in el.rules:
-                    found.append((r, el.start, end))
-
-    def find_in_scope(tag: str, stops: frozenset) -> int:
-        for k in range(len(stack) - 1, -1, -1):
-            t = stack[k].tag
-            if t == tag:
-                return k
-            if t in stops:
-                return -1
-        return -1
-
-    def close_p(at: int) -> None:
-        k = find_in_scope("p", BUTTON_SCOPE_STOP)
-        if k >= 0:
-            close_to(k, at, at)
-
     while i < n:
         m = _TOKEN.search(page, i)
         if m is None:
             break
-        start, end = m.start(), m.end()
-        end_name, start_name = m.group(1), m.group(2)
+        start, i = m.start(), m.end()
+        if m.group(2) is None:
+            continue
+        tag = m.group(2).lower()
+        attrs, end = _read_tag(page, i)
+        if end < 0:
+            break
         i = end
-        if start_name is not None:
-            tag = start_name.lower()
-            attrs = _attrs(m.group(3)) if m.group(3) else {}
-            # Implied end tags caused by this start tag.
-            if tag in CLOSES_P:
-                close_p(start)
-            if tag in HEADINGS and stack and stack[-1].tag in HEADINGS:
-                close_to(len(stack) - 1, start, start)
-            if tag == "li":
-                k = find_in_scope("li", LIST_SCOPE_STOP)
-                if k >= 0 and all(
-                    e.tag not in SPECIAL or e.tag in ("address", "div", "p")
-                    for e in stack[k + 1 :]
-                ):
-                    close_to(k, start, start)
-            elif tag in ("dd", "dt"):
-                for k in range(len(stack) - 1, -1, -1):
-                    t = stack[k].tag
-                    if t in ("dd", "dt"):
-                        close_to(k, start, start)
-                        break
-                    if t in SPECIAL and t not in ("address", "div", "p"):
-                        break
-            elif tag in ("td", "th"):
-                for cell in ("td", "th"):
-                    k = find_in_scope(cell, TABLE_SCOPE_STOP)
-                    if k >= 0:
-                        close_to(k, start, start)
-            elif tag == "tr":
-                k = find_in_scope("tr", TABLE_SCOPE_STOP)
-                if k >= 0:
-                    close_to(k, start, start)
-            elif tag in ("tbody", "thead", "tfoot"):
-                for sect in ("tbody", "thead", "tfoot"):
-                    k = find_in_scope(sect, TABLE_SCOPE_STOP)
-                    if k >= 0:
-                        close_to(k, start, start)
-            elif tag in ("option", "optgroup"):
-                if stack and stack[-1].tag == "option":
-                    close_to(len(stack) - 1, start, start)
-            elif tag == "a":
-                k = find_in_scope("a", SCOPE_STOP)
-                if k >= 0 and all(e.tag not in SPECIAL for e in stack[k + 1 :]):
-                    close_to(k, start, start)
-            elif tag == "body":
-                k = find_in_scope("head", SCOPE_STOP)
-                if k >= 0:
-                    close_to(k, start, start)
-
-            if link_row_class is not None and tag == "a" and "href" in attrs:
-                if (
-                    len(stack) >= 2
-                    and stack[-1].tag == "td"
-                    and stack[-2].link_row
-                ):
-                    links.append(unescape_attribute(attrs["href"]))
-
-            rules = _rules_for(tag, attrs) if want_content else ()
-            if tag in VOID:
-                for r in rules:
-                    found.append((r, start, end))
-                continue
-            if tag in RAW_TEXT:
-                close = _RAW_END[tag].search(page, end)
-                text_end = close.start() if close else n
-                if close:
-                    gt = page.find(">", close.end())
-                    el_end = n if gt < 0 else gt + 1
-                else:
-                    el_end = n
-                if tag == "title" and not title_seen:
-                    title_seen = True
-                    raw = page[end:text_end]
-                    title = _html.unescape(raw) if raw else None
-                for r in rules:
-                    found.append((r, start, el_end))
-                i = el_end
-                continue
-            if tag == "plaintext":
-                for r in rules:
-                    found.append((r, start, n))
-                break
-            link_row = (
-                link_row_class is not None and attrs.get("class") == link_row_class
-            )
-            stack.append(_Open(tag, start, rules, link_row))
-        elif end_name is not None:
-            tag = end_name.lower()
-            if tag in ("body", "html"):
-                continue
-            if tag in SPECIAL or tag in IMPLIED_END:
-                stops = (
-                    LIST_SCOPE_STOP
-                    if tag == "li"
-                    else BUTTON_SCOPE_STOP
-                    if tag == "p"
-                    else TABLE_SCOPE_STOP
-                    if tag in ("tr", "tbody", "thead", "tfoot", "table")
-                    else SCOPE_STOP
-                )
-                k = find_in_scope(tag, stops)
-                if k >= 0:
-                    close_to(k, end, start)
-            else:
-                # Any other end tag closes the nearest open element of that
-                # name unless a special element sits above it.
-                for k in range(len(stack) - 1, -1, -1):
-                    t = stack[k].tag
-                    if t == tag:
-                        close_to(k, end, start)
-                        break
-                    if t in SPECIAL:
-                        break
-    close_to(0, n, n)
+        if m.group(1):
+            _end_tag(stack, tag, start, end)
+            continue
+
+        _implied_ends(stack, tag, start)
+        if link_row_class is not None and tag == "a" and "href" in attrs:
+            above = stack.elements[-2:]
+            if len(above) == 2 and above[1].tag == "td" and above[0].link_row:
+                links.append(unescape_attribute(attrs["href"]))
+
+        rules = _rules_for(tag, attrs) if want_content else ()
+        if tag in VOID:
+            found.extend((rule, start, end) for rule in rules)
+        elif tag in RAW_TEXT:
+            close = _RAW_END[tag].search(page, end)
+            text_end = close.start() if close else n
+            after = _read_tag(page, close.end())[1] if close else -1
+            i = after if after >= 0 else n
+            if tag == "title" and not title_seen:
+                title_seen = True
+                title = _html.unescape(page[end:text_end]) or None
+            found.extend((rule, start, i) for rule in rules)
+        elif tag == "plaintext":
+            found.extend((rule, start, n) for rule in rules)
+            break
+        else:
+            link_row = link_row_class is not None and attrs.get("class") == link_row_class
+            stack.push(_Open(tag, start, rules, link_row))
+    stack.close_to(0, n, n)
 
     candidates = []
-    if found:
-        found.sort()
-        pos = 0
-        prev_rule = None
-        for rule, s, e in found:
-            pos = pos + 1 if rule == prev_rule else 1
-            prev_rule = rule
-            candidates.append((rule, pos, s + 1, e - s))
+    found.sort()
+    pos = 0
+    previous = None
+    for rule, s, e in found:
+        pos = pos + 1 if rule == previous else 1
+        previous = rule
+        candidates.append((rule, pos, s + 1, e - s))
     return title, candidates, links
+
+
+def _implied_ends(stack: _OpenElements, tag: str, at: int) -> None:
+    """Close the elements that the start tag ``tag`` ends without an end tag."""
+    if tag in CLOSES_P:
+        stack.close_to(stack.in_scope("p", BUTTON_SCOPE_STOP), at, at)
+    if tag in HEADINGS and stack.top_is(HEADINGS):
+        stack.close_to(len(stack.elements) - 1, at, at)
+    if tag == "li":
+        if stack.in_scope("li", LIST_SCOPE_STOP) >= 0:
+            stack.close_to(stack.open_item(("li",)), at, at)
+    elif tag in ("dd", "dt"):
+        stack.close_to(stack.open_item(("dd", "dt")), at, at)
+    elif tag in ("td", "th"):
+        for cell in ("td", "th"):
+            stack.close_to(stack.in_scope(cell, TABLE_SCOPE_STOP), at, at)
+    elif tag == "tr":
+        stack.close_to(stack.in_scope("tr", TABLE_SCOPE_STOP), at, at)
+    elif tag in ("tbody", "thead", "tfoot"):
+        for section in ("tbody", "thead", "tfoot"):
+            stack.close_to(stack.in_scope(section, TABLE_SCOPE_STOP), at, at)
+    elif tag in ("option", "optgroup"):
+        if stack.top_is(("option",)):
+            stack.close_to(len(stack.elements) - 1, at, at)
+    elif tag == "a":
+        stack.close_to(stack.below_no_special("a"), at, at)
+    elif tag == "body":
+        stack.close_to(stack.in_scope("head", SCOPE_STOP), at, at)
+
+
+def _end_tag(stack: _OpenElements, tag: str, start: int, end: int) -> None:
+    """Close what the end tag from ``start`` to ``end`` closes, if anything."""
+    if tag in ("body", "html"):
+        return
+    if tag in SPECIAL or tag in IMPLIED_END:
+        if tag == "li":
+            stops = LIST_SCOPE_STOP
+        elif tag == "p":
+            stops = BUTTON_SCOPE_STOP
+        elif tag in ("tr", "tbody", "thead", "tfoot", "table"):
+            stops = TABLE_SCOPE_STOP
+        else:
+            stops = SCOPE_STOP
+        stack.close_to(stack.in_scope(tag, stops), end, start)
+    else:
+        # Any other end tag closes the nearest open element of that name
+        # unless a special element sits above it.
+        stack.close_to(stack.below_no_special(tag), end, start)

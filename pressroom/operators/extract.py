@@ -37,9 +37,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def winning_matches(candidates: Column) -> Column:
-    """The candidates of the highest-numbered rule that has any match."""
-    winner = F.array_max(F.transform(candidates, lambda c: c["rule"]))
-    return F.filter(candidates, lambda c: c["rule"] == winner)
+    """The candidates of the highest-numbered rule that has any match: that of
+    the last candidate, as they are sorted by rule."""
+    return F.filter(candidates, lambda c: c["rule"] == F.get(candidates, F.size(candidates) - 1)["rule"])
 
 
 def chosen_candidate(matches: Column, pick: str = PICK_LAST_PAIR) -> Column:
@@ -51,8 +51,8 @@ def chosen_candidate(matches: Column, pick: str = PICK_LAST_PAIR) -> Column:
     takes the first longest match instead.
     """
     if pick == PICK_LONGEST:
-        longest = F.array_max(F.transform(matches, lambda c: c["len"]))
-        return F.element_at(F.filter(matches, lambda c: c["len"] == longest), 1)
+        order = F.transform(matches, lambda c: F.struct(c["len"], -c["start"], c.alias("match")))
+        return F.array_max(order)["match"]
     if pick != PICK_LAST_PAIR:
         raise ValueError(f"unknown pick {pick!r}")
     last = F.element_at(matches, -1)

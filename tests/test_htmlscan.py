@@ -1,5 +1,9 @@
 """The per-page HTML scan on small hand-made pages."""
 
+import time
+
+import pytest
+
 from pressroom.functions.htmlscan import scan, unescape_attribute
 
 
@@ -88,3 +92,31 @@ def test_attribute_references_follow_html5_attribute_rules():
     assert unescape_attribute("?a=1&amp;b=2") == "?a=1&b=2"
     assert unescape_attribute("?a=1&copy=2") == "?a=1&copy=2"
     assert unescape_attribute("x&#38;y") == "x&y"
+
+
+def test_quotes_inside_unquoted_values_and_names():
+    page = "<div id=content title=it's>x</div>"
+    assert spans(page) == [(6, page)]
+    page = """<div id=content b"c='>'>x</div>"""
+    assert spans(page) == [(6, page)]
+
+
+def test_short_and_badly_closed_comments():
+    for comment in ("<!-->", "<!--->", "<!-- <div> --!>"):
+        assert spans(comment + '<div id="content">x</div>') == [(6, '<div id="content">x</div>')]
+
+
+def test_a_tag_cut_by_the_end_of_the_page_is_none():
+    assert spans('<div id="article">x<div id="content>y</div>') == [(8, '<div id="article">x<div id="content>y</div>')]
+
+
+# Deliberately broken pages of a megabyte, made up for the test.
+BROKEN = ['<a b="' + "<x " * 300_000, "<div>" * 200_000, "<p><button>" + "<div>" * 200_000, "<b c=' " * 150_000,
+          "<li><div>" * 110_000, "<!-- " * 200_000, "</a " * 250_000]
+
+
+@pytest.mark.parametrize("page", BROKEN, ids=range(len(BROKEN)))
+def test_broken_pages_take_time_in_proportion_to_their_length(page):
+    started = time.process_time()
+    scan(page)
+    assert time.process_time() - started < 10
