@@ -2,72 +2,82 @@
 
 The feed folder receives whole JSON Lines files.  The stream reads each new
 file once (the checkpoint's source log remembers which files were taken, so
-a restart neither repeats nor loses a file), splits it into numbered lines,
-and stamps every line with ``batch_start``: the start of the epoch-aligned
-3-second interval in which its file arrived (its modification time).  With a
-3-second processing-time trigger -- Spark aligns trigger times to the epoch
--- this is the micro-batch the file lands in; replaying an old feed with
-``availableNow`` gives the same batches.
-
-Per-batch jobs run in ``foreachBatch`` and write one folder per micro-batch
-(``batch=<id>``) with dynamic partition overwrite, so a batch replayed after
-a failure replaces its own output.  A batch with nothing to write writes
-nothing.  Readers that want results per arrival interval group by
-``batch_start``; an interval whose files straddle two micro-batches sums
-correctly because counts are additive.
+a restart neither repeats nor loses a file) and stamps every line with
+``batch_start``: the start of the epoch-aligned 3-second interval in which
+its file arrived (its modification time).  With a 3-second processing-time
+trigger -- Spark aligns trigger times to the epoch -- this is the micro-batch
+the file lands in; replaying an old feed with ``availableNow`` gives the same
+intervals.
+
+Per-batch jobs run in ``foreachBatch`` and write one folder per interval
+(``interval=<epoch seconds>``), within it one per Spark micro-batch that held
+files of the interval (``batch=<id>``).  Dynamic partition overwrite lets a
+micro-batch replayed after a failure replace its own output.  An interval with
+nothing to write gets no folder.  Readers put the parts of an interval together.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pressroom.functions.text import body_key, tokens
+from pressroom.functions.text import tokens
 from pressroom.operators.extract import CATALOG_FIELD_LIMIT
 from pressroom.operators.feed import BATCH_SECONDS, batch_start, decode_columns
 
 BATCH_COLUMN = "batch"
+INTERVAL_COLUMN = "interval"
 LIVE_TRIGGER = {"processingTime": f"{BATCH_SECONDS} seconds"}
 BACKFILL_TRIGGER = {"availableNow": True}
 # Separates records of the text dump, whose contents may hold line breaks.
 RECORD_SEPARATOR = "\x1e"
+# Stands before the letter that replaces a separator or this character in a content.
+ESCAPE = "\x1b"
 
 
-def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines of new feed files: file_name, line_no, arrived_at,
-    batch_start, value.
-
-    Files are read whole and split at LF (a trailing CR is dropped, as line
-    readers do); the empty piece after a final line break is not a line.
-    """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+def _feed_reader(spark: SparkSession, max_files_per_trigger: int | None):
+    reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(feed_dir).select(
+    return reader
+
+
+def _arrival() -> list[Column]:
+    arrived = F.col("_metadata.file_modification_time")
+    return [
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("_text"),
-    )
-    pieces = F.split(F.col("_text"), "\n", -1)
-    body = F.when(F.col("_text").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return files.select(
-        "file_name",
-        "arrived_at",
-        batch_start(F.col("arrived_at")).alias("batch_start"),
-        F.posexplode(body).alias("_pos", "_line"),
-    ).select(
-        "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        "arrived_at",
-        "batch_start",
-        F.regexp_replace("_line", "\r$", "").alias("value"),
+        arrived.alias("arrived_at"),
+        batch_start(arrived).alias("batch_start"),
+    ]
+
+
+def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming lines of new feed files, cut at LF: file_name, arrived_at,
+    batch_start, value.  Large files are read in several tasks."""
+    lines = _feed_reader(spark, max_files_per_trigger).option("lineSep", "\n").load(feed_dir)
+    return lines.select(*_arrival(), "value")
+
+
+def numbered_feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """As ``feed_stream``, with line_no counted from 1.
+
+    Numbering needs a file's text in one row, so this suits feeds whose files
+    stay well below a gigabyte, as those published by ``sinks.store`` do.
+    """
+    files = _feed_reader(spark, max_files_per_trigger).option("wholetext", "true").load(feed_dir)
+    pieces = F.split(F.col("value"), "\n", -1)
+    # The empty piece after a final line break is not a line.
+    lines = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    return files.select(*_arrival(), F.posexplode(lines).alias("_pos", "value")).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "arrived_at", "batch_start", "value"
     )
 
 
@@ -76,23 +86,29 @@ def decoded(lines: DataFrame) -> DataFrame:
     return lines.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", **options) -> bool:
-    """Write one micro-batch's rows to ``path/batch=<id>``, replacing an
-    earlier attempt of the same batch; writes nothing for an empty batch."""
-    df = df.persist()
-    try:
-        if df.isEmpty():
-            return False
-        writer = (
-            df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .options(**options)
-        )
-        writer.partitionBy(BATCH_COLUMN).format(fmt).save(path)
-        return True
-    finally:
-        df.unpersist()
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", **options) -> None:
+    """Write one micro-batch's rows below ``path``, replacing an earlier attempt
+    of the same batch.  Rows with a batch_start go to the folder of their interval."""
+    parts = [BATCH_COLUMN]
+    if "batch_start" in df.columns:
+        parts = [INTERVAL_COLUMN, BATCH_COLUMN]
+        df = df.withColumn(INTERVAL_COLUMN, F.unix_seconds("batch_start")).drop("batch_start")
+    (
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**options)
+        .partitionBy(*parts)
+        .format(fmt)
+        .save(path)
+    )
+
+
+def read_batches(spark: SparkSession, path: str, columns: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Rows that ``write_batch`` wrote by interval: batch_start and ``columns`` (as DDL)."""
+    names = T.StructType.fromDDL(columns).fieldNames()
+    rows = spark.read.schema(f"{columns}, {INTERVAL_COLUMN} long, {BATCH_COLUMN} long").options(**options)
+    return rows.format(fmt).load(path).select(F.timestamp_seconds(INTERVAL_COLUMN).alias("batch_start"), *names)
 
 
 def run_per_batch(
@@ -100,165 +116,195 @@ def run_per_batch(
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
-    name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``handler`` on every micro-batch of ``stream``."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
-def batch_word_counts(batch: DataFrame) -> DataFrame:
-    """(batch_start, word, count) of the decodable lines of one micro-batch."""
-    good = decoded(batch).filter(F.col("ok"))
+def run_on_decoded(
+    lines: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start ``handler`` on the decoded lines of every micro-batch, parsed once
+    however many tables it writes."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = decoded(batch).persist()
+        try:
+            handler(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    return run_per_batch(lines, handle, checkpoint, trigger)
+
+
+def batch_word_counts(lines: DataFrame) -> DataFrame:
+    """(batch_start, word, count) of the good ones among decoded ``lines``."""
     return (
-        good.select("batch_start", F.explode(tokens(F.col("content"))).alias("word"))
+        lines.filter("ok")
+        .select("batch_start", F.explode(tokens(F.col("content"))).alias("word"))
         .groupBy("batch_start", "word")
         .agg(F.count("*").alias("count"))
     )
 
 
-def batch_rejects(batch: DataFrame) -> DataFrame:
-    """Lines of one micro-batch that cannot feed the word count, with reason."""
-    return (
-        decoded(batch)
-        .filter(~F.col("ok"))
-        .select("file_name", "line_no", "batch_start", "reason", "value")
-    )
+def batch_rejects(lines: DataFrame) -> DataFrame:
+    """Decoded ``lines`` that hold no usable record, unchanged and with the reason."""
+    numbers = [c for c in ("line_no",) if c in lines.columns]
+    return lines.filter("NOT ok").select("file_name", *numbers, "batch_start", "reason", "value")
 
 
-def batch_domain_counts(batch: DataFrame) -> DataFrame:
-    """Records and distinct urls per lower-cased domain ('' for none)."""
-    good = decoded(batch).filter(F.col("ok") & (F.col("content") != ""))
+def batch_domain_urls(lines: DataFrame) -> DataFrame:
+    """Records per lower-cased domain ('' for none) and url."""
     domain = F.coalesce(F.lower(F.col("domain")), F.lit(""))
-    return good.groupBy("batch_start", domain.alias("domain")).agg(
-        F.count("*").alias("records"), F.countDistinct("url").alias("distinct_urls")
-    )
+    good = lines.filter("ok AND content <> ''")
+    return good.groupBy("batch_start", domain.alias("domain"), "url").agg(F.count("*").alias("records"))
 
 
-def batch_catalog_rows(batch: DataFrame, written_at) -> DataFrame:
-    """Catalog rows of usable records; rows too long for the catalog carry a
-    reason.  body_key is derived from the line's identity, unique per line."""
-    good = decoded(batch).filter(F.col("ok") & (F.col("content") != ""))
+def batch_catalog_rows(lines: DataFrame, written_at: dt.datetime) -> DataFrame:
+    """Catalog rows of usable records, each with a body key of its own; rows too
+    long for the catalog carry a reason."""
     fields = {f: F.coalesce(F.col(f), F.lit("")) for f in ("domain", "url", "title")}
-    limit = CATALOG_FIELD_LIMIT
-    reason = (
-        F.when(F.length(fields["domain"]) > limit, F.lit("domain_long"))
-        .when(F.length(fields["url"]) > limit, F.lit("url_long"))
-        .when(F.length(fields["title"]) > limit, F.lit("title_long"))
+    reason = F.coalesce(
+        *[F.when(F.length(c) > CATALOG_FIELD_LIMIT, F.lit(f"{n}_long")) for n, c in fields.items()]
     )
-    line_id = F.concat_ws("\n", F.col("file_name"), F.col("line_no").cast("string"))
-    return good.select(
+    return lines.filter("ok AND content <> ''").select(
         *[c.alias(n) for n, c in fields.items()],
         F.lit(None).cast("string").alias("date_published"),
         F.lit(written_at).cast("timestamp").alias("date_stored"),
-        body_key(F.lit("stream"), line_id, F.col("content")).alias("body_key"),
+        F.format_string("media/%s.md", F.expr("uuid()")).alias("body_key"),
         reason.alias("reason"),
         "file_name",
-        "line_no",
+        "batch_start",
+        "value",
     )
 
 
-def stream_word_count(spark, feed_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Ranked word counts of each micro-batch, one folder per batch."""
+def stream_word_count(spark, feed_dir, out, rejects, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
+    """Word counts of each interval; lines without a usable record go to ``rejects``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_word_counts(batch), out, batch_id)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        write_batch(batch_rejects(lines), rejects, batch_id)
+        write_batch(batch_word_counts(lines), out, batch_id)
 
-    return run_per_batch(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
+    return run_on_decoded(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
 
 
 def read_batch_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Per-interval counts written by ``stream_word_count``, ranked within
-    each batch (count descending, then word)."""
-    schema = "batch_start timestamp, word string, count long, batch long"
-    counts = spark.read.schema(schema).parquet(out)
+    """Counts written by ``stream_word_count``, ranked within each interval
+    (count descending, then word)."""
     return (
-        counts.groupBy("batch_start", "word")
+        read_batches(spark, out, "word string, count long")
+        .groupBy("batch_start", "word")
         .agg(F.sum("count").alias("count"))
         .orderBy("batch_start", F.col("count").desc(), "word")
     )
 
 
 def stream_rejects(spark, feed_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Quarantine undecodable or content-less lines, one folder per batch."""
+    """Quarantine undecodable or content-less lines with their line numbers."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_rejects(batch), out, batch_id)
+        write_batch(batch_rejects(decoded(batch)), out, batch_id)
 
-    return run_per_batch(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
+    return run_per_batch(numbered_feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
+
+
+def read_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Lines quarantined by ``stream_rejects``."""
+    rows = read_batches(spark, out, "file_name string, line_no int, reason string, value string")
+    return rows.select("file_name", "line_no", "batch_start", "reason", "value")
 
 
 def stream_domain_counts(spark, feed_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Records and distinct urls per domain in each micro-batch."""
+    """Records per domain and url in each interval."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_domain_counts(batch), out, batch_id)
+        write_batch(batch_domain_urls(decoded(batch)), out, batch_id)
 
     return run_per_batch(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
 
 
+def read_domain_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Records and distinct urls per interval and domain.  Urls are told apart
+    here, since an interval's parts may share them."""
+    per_url = read_batches(spark, out, "domain string, url string, records long")
+    return per_url.groupBy("batch_start", "domain").agg(
+        F.sum("records").alias("records"), F.countDistinct("url").alias("distinct_urls")
+    )
+
+
 def write_text(spark, feed_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Dump the raw content of decodable records as text, one folder per
-    batch and arrival interval (``batch=<id>/interval=<epoch seconds>``).
+    """Dump the raw content of decodable records as text, one folder per interval.
 
-    Records are separated by U+001E so contents keep their line breaks.
+    Records are separated by U+001E so contents keep their line breaks; a content's
+    own U+001E and U+001B become U+001B with 'e' and 'b'.
     """
+    kept = F.replace(F.col("content"), F.lit(ESCAPE), F.lit(ESCAPE + "b"))
+    kept = F.replace(kept, F.lit(RECORD_SEPARATOR), F.lit(ESCAPE + "e"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = decoded(batch).filter(F.col("ok")).select(
-            F.unix_seconds("batch_start").alias("interval"), F.col("content").alias("value")
-        )
-        good = good.persist()
-        try:
-            if good.isEmpty():
-                return
-            (
-                good.write.mode("overwrite")
-                .option("lineSep", RECORD_SEPARATOR)
-                .partitionBy("interval")
-                .text(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-            )
-        finally:
-            good.unpersist()
+        good = decoded(batch).filter("ok").select("batch_start", kept.alias("value"))
+        write_batch(good, out, batch_id, "text", lineSep=RECORD_SEPARATOR)
 
     return run_per_batch(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
 
 
 def read_text_dump(spark: SparkSession, out: str) -> DataFrame:
     """batch_start and content of every record written by ``write_text``."""
-    dumped = spark.read.option("lineSep", RECORD_SEPARATOR).text(out)
-    return dumped.select(
-        F.timestamp_seconds(F.col("interval")).alias("batch_start"), F.col("value").alias("content")
-    )
+    content = F.replace(F.col("value"), F.lit(ESCAPE + "e"), F.lit(RECORD_SEPARATOR))
+    content = F.replace(content, F.lit(ESCAPE + "b"), F.lit(ESCAPE))
+    dumped = read_batches(spark, out, "value string", "text", lineSep=RECORD_SEPARATOR)
+    return dumped.select("batch_start", content.alias("content"))
 
 
 def stream_to_catalog(spark, feed_dir, out, rejects, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Append each micro-batch's usable records to the catalog as rows;
-    rows over the catalog's field limits go to ``rejects``."""
-    import datetime as dt
+    """Append each micro-batch's usable records to the catalog as rows; lines
+    without one and rows over the catalog's field limits go to ``rejects``."""
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        rows = batch_catalog_rows(lines, dt.datetime.now(dt.timezone.utc))
+        too_long = rows.filter("reason IS NOT NULL")
+        bad = batch_rejects(lines)
+        write_batch(bad.unionByName(too_long.select(bad.columns)), rejects, batch_id)
+        write_batch(
+            rows.filter("reason IS NULL").select("domain", "url", "title", "date_published", "date_stored", "body_key"),
+            out,
+            batch_id,
+        )
+
+    return run_on_decoded(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
+
+
+def preview(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` good records of each interval among numbered ``lines``, by
+    file name and line: batch_start, pos, records (all good ones), and the record."""
+    good = decoded(lines).filter("ok")
+    order = Window.partitionBy("batch_start").orderBy("file_name", "line_no")
+    first = good.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= n)
+    records = good.groupBy("batch_start").agg(F.count("*").alias("records"))
+    return first.join(records, "batch_start").select(
+        "batch_start", "pos", "records", "content", "domain", "url", "title"
+    )
+
+
+def print_records(rows: DataFrame, batch_id: int) -> None:
+    """Print the records of a preview in order, whole."""
+    for row in rows.orderBy("batch_start", "pos").toLocalIterator():
+        print(f"{row.batch_start} {row.pos}/{row.records} {row.domain} {row.url} {row.title}\n{row.content}")
+
+
+def stream_preview(
+    spark, feed_dir, checkpoint, n=10, trigger=None, max_files_per_trigger=None, show=print_records
+) -> StreamingQuery:
+    """Show the first ``n`` good records of each micro-batch; nothing is stored.
+    ``show`` takes the records and the batch id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        written_at = dt.datetime.now(dt.timezone.utc)
-        rows = batch_catalog_rows(batch, written_at).persist()
-        try:
-            write_batch(
-                rows.filter(F.col("reason").isNull()).select(
-                    "domain", "url", "title", "date_published", "date_stored", "body_key"
-                ),
-                out,
-                batch_id,
-            )
-            write_batch(
-                rows.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "url", "reason"),
-                rejects,
-                batch_id,
-            )
-        finally:
-            rows.unpersist()
+        show(preview(batch, n), batch_id)
 
-    return run_per_batch(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
+    return run_per_batch(numbered_feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
 
 
 def stream_running_word_count(spark, feed_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
@@ -274,13 +320,7 @@ def stream_running_word_count(spark, feed_dir, out, checkpoint, trigger=None, ma
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or LIVE_TRIGGER))
-        .start()
-    )
+    return run_per_batch(totals, handle, checkpoint, trigger, "update")
 
 
 def read_running_word_count(spark: SparkSession, out: str) -> DataFrame:
@@ -303,52 +343,53 @@ FIRST_SEEN = T.StructType(
 )
 
 
+SIGHTING_ORDER = ["url", "batch_start", "file_name", "line_no"]
+
+
+def _first_in_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # A url repeated many times in a batch crosses the shuffle once per chunk.
+    for chunk in chunks:
+        yield chunk.sort_values(SIGHTING_ORDER).drop_duplicates("url")
+
+
 def _first_sighting(key, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    rows = pd.concat(list(groups), ignore_index=True)
-    first = rows.sort_values(["batch_start", "file_name", "line_no"]).head(1)
+    first = None
+    for rows in groups:
+        first = pd.concat([first, rows]).sort_values(SIGHTING_ORDER).head(1)
     state.update((True,))
-    yield first[["url", "batch_start", "file_name", "line_no", "domain", "title"]]
-
-
-def _first_per_url_in_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Map-side reduction: at most one row per url leaves each partition, so a
-    # url repeated many times in one batch reaches the state store as few rows.
-    order = ["url", "batch_start", "file_name", "line_no"]
-    kept = None
-    for chunk in chunks:
-        both = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
-        kept = both.sort_values(order).drop_duplicates("url", keep="first")
-    if kept is not None and len(kept):
-        yield kept
+    yield first[FIRST_SEEN.fieldNames()]
 
 
 def stream_new_articles(spark, feed_dir, known_urls: DataFrame, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
     """Pass each url the first time it is ever seen (and never when
     ``known_urls`` holds it); the set of seen urls lives in the state store,
     so restarts never pass a url twice."""
-    lines = decoded(feed_stream(spark, feed_dir, max_files_per_trigger)).filter(
-        F.col("ok") & (F.col("content") != "") & F.col("url").isNotNull() & (F.col("url") != "")
-    )
-    fresh = lines.join(known_urls.select("url").distinct(), "url", "left_anti").select(
-        "url", "batch_start", "file_name", "line_no", "domain", "title"
-    )
-    reduced = fresh.mapInPandas(_first_per_url_in_partition, FIRST_SEEN)
-    passed = reduced.groupBy("url").applyInPandasWithState(
-        _first_sighting, FIRST_SEEN, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    lines = decoded(numbered_feed_stream(spark, feed_dir, max_files_per_trigger))
+    sightings = lines.filter("ok AND content <> '' AND url <> ''").select(FIRST_SEEN.fieldNames())
+    passed = (
+        sightings.mapInPandas(_first_in_each_chunk, FIRST_SEEN)
+        .groupBy("url")
+        .applyInPandasWithState(_first_sighting, FIRST_SEEN, "seen boolean", "append", GroupStateTimeout.NoTimeout)
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        fresh = batch.persist()
+        try:
+            # Only the known urls that this batch names take part in the second join.
+            known = known_urls.select("url").join(fresh.select("url"), "url", "left_semi")
+            write_batch(fresh.join(known, "url", "left_anti"), out, batch_id)
+        finally:
+            fresh.unpersist()
 
-    return (
-        passed.writeStream.outputMode("append")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or LIVE_TRIGGER))
-        .start()
-    )
+    return run_per_batch(passed, handle, checkpoint, trigger)
+
+
+def read_new_articles(spark: SparkSession, out: str) -> DataFrame:
+    """First sightings written by ``stream_new_articles``."""
+    rows = read_batches(spark, out, "url string, file_name string, line_no int, domain string, title string")
+    return rows.select(FIRST_SEEN.fieldNames())
 
 
 def stream_extract_articles(spark, pages_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
