@@ -94,10 +94,9 @@ def missing_bodies(catalog: DataFrame, bodies: DataFrame) -> DataFrame:
     )
 
 
-def new_articles(articles: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Articles whose exact url the catalog lacks, one per url (smallest page_id)."""
-    fresh = articles.join(catalog.select("url"), "url", "left_anti")
+def first_per_url(articles: DataFrame) -> DataFrame:
+    """One article per exact url: the one with the smallest page_id."""
     first = F.min(F.struct("page_id", "domain", "title"))
-    return fresh.groupBy("url").agg(first.alias("_a")).select(
+    return articles.groupBy("url").agg(first.alias("_a")).select(
         "url", "_a.page_id", "_a.domain", "_a.title"
     )

@@ -21,14 +21,24 @@ PICK_LONGEST = "longest"
 CATALOG_FIELD_LIMIT = 255
 
 
+def fetched_pages(pages: DataFrame) -> DataFrame:
+    """Successful fetches, in enough partitions for the scan.  Joins that leave
+    out pages belong between this and the scan."""
+    return spread(successful_fetches(pages))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Successful fetches with ``title`` and ``candidates`` added.
+    """Successful fetches with ``title`` and ``candidates`` added."""
+    return parse_fetched(fetched_pages(pages))
+
+
+def parse_fetched(fetched: DataFrame) -> DataFrame:
+    """``fetched`` pages with ``title`` and ``candidates`` added.
 
     Repeated fetch rows are not removed here: the copies are identical, so
     callers drop them after projecting to narrow columns, which keeps the
     wide HTML out of the shuffle.
     """
-    fetched = spread(successful_fetches(pages))
     return fetched.withColumn("_parts", page_parts(F.col("html"))).select(
         *[c for c in fetched.columns],
         F.col("_parts.title").alias("title"),
@@ -130,8 +140,13 @@ def extract_articles(pages: DataFrame, pick: str = PICK_LAST_PAIR, keep=("page_i
     """Articles of crawled pages: page_id, domain, url, title, content,
     date_published (always NULL).  Pages without a title or with empty
     content are dropped.  ``keep`` names extra page columns to carry along."""
+    return articles_of(fetched_pages(pages), pick, keep)
+
+
+def articles_of(fetched: DataFrame, pick: str = PICK_LAST_PAIR, keep=("page_id",)) -> DataFrame:
+    """As ``extract_articles``, of pages already reduced to those wanted."""
     extra = [c for c in keep if c != "page_id"]
-    parsed = with_content(parse_pages(pages), pick)
+    parsed = with_content(parse_fetched(fetched), pick)
     return once_per_page(
         parsed.filter(F.col("title").isNotNull() & (F.col("content") != "")).select(
             "page_id",
@@ -167,6 +182,25 @@ def accepted_articles(articles: DataFrame) -> DataFrame:
     return articles.filter(reject_reason(F.col("domain"), F.col("url"), F.col("title")).isNull())
 
 
+def page_rejection() -> Column:
+    """Why a page with title and content is no storable article, or NULL."""
+    return (
+        F.when(F.col("title").isNull(), F.lit("no_title"))
+        .when(F.col("content") == "", F.lit("no_content"))
+        .otherwise(reject_reason(url_domain(F.col("url")), F.col("url"), F.col("title")))
+    )
+
+
+def judged_articles(fetched: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
+    """Every page of ``fetched`` once: page_id, domain, url, title, content, and
+    the reason why it is no storable article, if so."""
+    return once_per_page(
+        with_content(parse_fetched(fetched), pick).select(
+            "page_id", url_domain(F.col("url")).alias("domain"), "url", "title", "content", page_rejection().alias("reason")
+        )
+    )
+
+
 def article_rejects(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
     """Every page_id that does not become a storable article, with the first
     reason: status, no_html, no_title, no_content, then the catalog limits."""
@@ -181,10 +215,7 @@ def article_rejects(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
     parsed = with_content(parse_pages(pages), pick).select(
         "page_id",
         "url",
-        F.when(F.col("title").isNull(), F.lit("no_title"))
-        .when(F.col("content") == "", F.lit("no_content"))
-        .otherwise(reject_reason(url_domain(F.col("url")), F.col("url"), F.col("title")))
-        .alias("reason"),
+        page_rejection().alias("reason"),
     )
     return once_per_page(failed.unionByName(parsed.filter(F.col("reason").isNotNull())))
 

@@ -103,17 +103,16 @@ def near_duplicate_articles(articles: DataFrame) -> DataFrame:
     Jaccard index of their shingle hash sets, and pairs are expanded back to
     page ids, including every pair within a group of identical contents.
     """
-    digests = articles.select("page_id", F.sha2("content", 256).alias("digest"), "content")
-    members = digests.select("page_id", "digest")
+    split = articles.select("page_id", F.sha2("content", 256).alias("digest"), tokens(F.col("content")).alias("_words"))
+    shingled = cut_lineage(split.select("page_id", "digest", shingle_hashes(F.col("_words")).alias("shingles")))
+    members = shingled.select("page_id", "digest")
     # MinHash costs CPU, not bytes: fix the partition count so adaptive
     # coalescing cannot fold the signing into a single task.
     parts = int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reps = (
-        digests.repartition(parts, "digest")
+        shingled.repartition(parts, "digest")
         .groupBy("digest")
-        .agg(F.min("page_id").alias("rep"), F.first("content").alias("content"))
-        .select("digest", "rep", tokens(F.col("content")).alias("_words"))
-        .select("digest", "rep", shingle_hashes(F.col("_words")).alias("shingles"))
+        .agg(F.first("shingles").alias("shingles"))
     )
     signed = cut_lineage(
         reps.select("digest", "shingles", minhash(F.col("shingles"), LSH_BANDS * LSH_ROWS).alias("_sig"))

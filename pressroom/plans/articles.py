@@ -14,7 +14,8 @@ from pressroom.functions.text import escape_markup as escape
 from pressroom.functions.text import url_domain as domain_of
 from pressroom.functions.text import url_key, url_slug as slug_of
 from pressroom.operators import extract, sketches, words
-from pressroom.sources.tables import read_table, scan_pages as scan
+from pressroom.session import cut_lineage
+from pressroom.sources.tables import read_table, scan_pages as scan, successful_fetches
 
 PAGE_COLUMNS = ("page_id", "url", "fetched_at", "status", "html")
 
@@ -136,18 +137,19 @@ def article_token_counts(spark: SparkSession, base: str) -> DataFrame:
 def latest_page_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Newest successful fetch per canonical URL, with its fetch count.
 
-    ``max_by`` over a struct is a partially aggregated hash aggregate, so a
-    URL fetched very often is reduced on the map side before the shuffle.
+    The newest fetch is found without the HTML, which then joins once.
     """
-    pages = scan(crawled_pages(spark, base)).withColumn("url_key", url_key(F.col("url")))
-    newest = F.max_by(
-        F.struct("page_id", "url", "fetched_at", "html"), F.struct("fetched_at", "page_id")
-    )
-    return pages.groupBy("url_key").agg(
-        newest.alias("_n"), F.count("*").alias("fetch_count")
-    ).select(
-        "url_key", "_n.page_id", "_n.url", "_n.fetched_at", "_n.html", "fetch_count"
+    pages = successful_fetches(crawled_pages(spark, base))
+    fetches = pages.select("page_id", "url", "fetched_at").distinct()
+    newest = F.max_by(F.struct("page_id", "url", "fetched_at"), F.struct("fetched_at", "page_id"))
+    chosen = (
+        fetches.groupBy(url_key(F.col("url")).alias("url_key"))
+        .agg(newest.alias("_n"), F.count("*").alias("fetch_count"))
+        .select("url_key", "_n.*", "fetch_count")
     )
+    copies = pages.select("page_id", "html").join(chosen.select("page_id"), "page_id", "left_semi")
+    html = copies.groupBy("page_id").agg(F.first("html").alias("html"))
+    return chosen.join(html, "page_id").select("url_key", "page_id", "url", "fetched_at", "html", "fetch_count")
 
 
 def crawl_status_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -183,7 +185,7 @@ def successive_changes(arts: DataFrame) -> DataFrame:
     of a slot from the last fetch of the URL's previous non-empty slot, taken
     from a per-slot table with one row per URL and hour.
     """
-    keyed = arts.select(
+    keyed = cut_lineage(arts.select(
         "page_id",
         url_key(F.col("url")).alias("url_key"),
         "fetched_at",
@@ -193,7 +195,7 @@ def successive_changes(arts: DataFrame) -> DataFrame:
             F.sha2(F.col("content"), 256).alias("digest"),
             F.length("content").alias("chars"),
         ).alias("_me"),
-    )
+    ))
     in_slot = Window.partitionBy("url_key", "_slot").orderBy("fetched_at", "page_id")
     local = keyed.withColumn("_prev", F.lag("_me").over(in_slot))
     last_of_slot = keyed.groupBy("url_key", "_slot").agg(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.operators import catalog as C
+from pressroom.operators import extract
 from pressroom.operators import feed as FD
 from pressroom.operators import words as W
 from pressroom.operators.json_articles import articles_from_json as parse_json_articles
-from pressroom.plans.articles import articles
+from pressroom.plans.articles import crawled_pages
 from pressroom.sources.tables import read_table
 
 
@@ -50,7 +51,11 @@ def missing_bodies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_articles(spark: SparkSession, base: str) -> DataFrame:
-    return C.new_articles(articles(spark, base), _catalog(spark, base))
+    """Articles whose exact url the catalog lacks, one per url; pages of known urls
+    are not scanned."""
+    fetched = extract.fetched_pages(crawled_pages(spark, base))
+    fresh = fetched.join(_catalog(spark, base).select("url"), "url", "left_anti")
+    return C.first_per_url(extract.articles_of(fresh))
 
 
 def decode_feed(spark: SparkSession, base: str) -> DataFrame:

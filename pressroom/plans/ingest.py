@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.functions.text import clean_content
+from pressroom import schemas
+from pressroom.functions.text import body_key, clean_content
 from pressroom.operators import extract
 from pressroom.operators import links as L
 from pressroom.operators.catalog import CATALOG_COLUMNS, catalog_rows
@@ -56,50 +57,45 @@ def store_article_rows(
     stored_at: dt.datetime | None = None,
     key: str = "page_id",
     base_path: str = "",
-    extra_rejects: DataFrame | None = None,
+    key_names_body: bool = False,
 ) -> DataFrame:
-    """Validate, then write bodies, catalog rows, rejects and the feed.
+    """Write bodies, catalog rows, rejects and the feed from one pass over ``articles``.
 
     ``articles`` has ``key``, domain, url, title, content and optionally
-    date_published.  Returns the stored rows with ``key``, the catalog
-    columns, body and feed, read from the materialised run.
+    date_published and reason: rows with a reason are rejects (without that
+    column, the catalog limits decide).  Articles of equal url and content share
+    a body, unless ``key_names_body``.  Returns the stored rows with ``key``, the
+    catalog columns, body and feed, read from the materialised run.
     """
     spark = articles.sparkSession
     when = store.utc(stored_at) if stored_at else store.run_stored_at(spark, target.catalog, run_id)
-    reason = extract.reject_reason(F.col("domain"), F.col("url"), F.col("title"))
     if "date_published" not in articles.columns:
         articles = articles.withColumn("date_published", F.lit(None).cast("string"))
-    checked = articles.withColumn("reason", reason)
-    rows = catalog_rows(
-        checked.filter(F.col("reason").isNull()).withColumnRenamed(key, "page_id"),
-        run_id,
-        F.lit(when),
-        base_path,
-    ).withColumnRenamed("page_id", key)
-    accepted = checked.filter(F.col("reason").isNull()).select(key, "content", "date_published")
-    run = cut_lineage(
-        rows.drop("date_published")
-        .join(accepted, key)
-        .select(
+    if "reason" not in articles.columns:
+        limits = extract.reject_reason(F.col("domain"), F.col("url"), F.col("title"))
+        articles = articles.withColumn("reason", limits)
+    owner = F.concat_ws("/", F.lit(run_id), F.col(key)) if key_names_body else F.lit(run_id)
+    good = F.col("reason").isNull()
+    rows = cut_lineage(
+        articles.select(
             key,
             "domain",
             "url",
             "title",
             "date_published",
-            "date_stored",
-            "body_key",
-            clean_content(F.col("content")).alias("body"),
-            feed_line(F.col("content"), F.col("domain"), F.col("url"), F.col("title")).alias("feed"),
+            F.lit(when).cast("timestamp").alias("date_stored"),
+            body_key(owner, F.col("url"), F.col("content"), base_path).alias("body_key"),
+            F.when(good, clean_content(F.col("content"))).alias("body"),
+            F.when(good, feed_line(F.col("content"), F.col("domain"), F.col("url"), F.col("title"))).alias("feed"),
+            "reason",
         )
     )
-    rejects = checked.filter(F.col("reason").isNotNull()).select(
-        F.col(key).cast("long").alias("id"), "url", "reason"
-    )
-    if extra_rejects is not None:
-        rejects = rejects.unionByName(extra_rejects)
+    run = rows.filter(good).drop("reason")
     store.write_bodies(run, target.bodies, run_id)
     store.write_catalog(run, target.catalog, run_id)
-    store.write_rejects(rejects, target.rejects, run_id)
+    store.write_rejects(
+        rows.filter(~good).select(F.col(key).cast("long").alias("id"), "url", "reason"), target.rejects, run_id
+    )
     store.publish_feed(run.select(key, "feed"), target.feed, run_id, when, key)
     return run
 
@@ -111,21 +107,16 @@ def _crawl_tables(spark, base):
     return seeds, listings, pages
 
 
-def crawl_articles(seeds: DataFrame, listings: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Articles of the pages reached from the seeds in one hop, and the
-    reached pages that failed extraction (no title or no content)."""
+def crawl_articles(
+    seeds: DataFrame, listings: DataFrame, pages: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
+    """The pages reached from the seeds in one hop, as articles with the reason why
+    one can't be stored.  Pages whose exact url is in ``known`` are not scanned."""
     reached = L.crawl_links(seeds, listings, pages).select("page_id").distinct()
-    linked = pages.join(reached, "page_id", "left_semi")
-    parsed = extract.with_content(extract.parse_pages(linked))
-    failed = parsed.select(
-        F.col("page_id").cast("long").alias("id"),
-        "url",
-        F.when(F.col("title").isNull(), F.lit("no_title"))
-        .when(F.col("content") == "", F.lit("no_content"))
-        .alias("reason"),
-    ).filter(F.col("reason").isNotNull()).dropDuplicates(["id"])
-    arts = extract.extract_articles(linked)
-    return arts, failed
+    wanted = extract.fetched_pages(pages).join(reached, "page_id", "left_semi")
+    if known is not None:
+        wanted = wanted.join(known.select("url"), "url", "left_anti")
+    return extract.judged_articles(wanted)
 
 
 def ingest_articles(
@@ -136,9 +127,8 @@ def ingest_articles(
     Returns the run's catalog rows.
     """
     target = Store(out or scratch_dir(spark, "ingest"))
-    run_id = run_id or store.new_run_id()
-    arts, failed = crawl_articles(*_crawl_tables(spark, base))
-    run = store_article_rows(arts, target, run_id, stored_at, extra_rejects=failed)
+    articles = crawl_articles(*_crawl_tables(spark, base))
+    run = store_article_rows(articles, target, run_id or store.new_run_id(), stored_at)
     return run.select(*CATALOG_COLUMNS)
 
 
@@ -149,29 +139,14 @@ def incremental_ingest(
     (stored catalog plus earlier runs in ``out``) lacks, each url once."""
     target = Store(out or scratch_dir(spark, "incremental"))
     run_id = run_id or store.new_run_id()
-    arts, failed = crawl_articles(*_crawl_tables(spark, base))
-    stored = read_table(spark, base, "stored_articles")
-    known = store.catalog_view(spark, stored, target.catalog)
     # A retry of this run must not treat its own earlier rows as known.
-    if store.path_exists(spark, target.catalog):
-        known = stored.select(*CATALOG_COLUMNS).unionByName(
-            store.read_runs(spark, target.catalog, _catalog_schema())
-            .filter(F.col(store.RUN_COLUMN) != run_id)
-            .select(*CATALOG_COLUMNS)
-        )
-    fresh = arts.join(known.select("url"), "url", "left_anti")
-    first = fresh.groupBy("url").agg(F.min("page_id").alias("page_id"))
-    fresh = fresh.join(first, ["url", "page_id"], "left_semi")
-    run = store_article_rows(fresh, target, run_id, stored_at, extra_rejects=failed)
+    earlier = store.read_runs(spark, target.catalog, schemas.CATALOG).filter(F.col(store.RUN_COLUMN) != run_id)
+    known = read_table(spark, base, "stored_articles").select("url").unionByName(earlier.select("url"))
+    # A crawl reaches one page per address, so each url comes once.
+    run = store_article_rows(crawl_articles(*_crawl_tables(spark, base), known), target, run_id, stored_at)
     return run.select(*CATALOG_COLUMNS)
 
 
-def _catalog_schema():
-    from pressroom import schemas
-
-    return schemas.CATALOG
-
-
 def store_articles(
     spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None, stored_at=None
 ) -> DataFrame:
@@ -197,17 +172,10 @@ def json_article_ingest(
     target = Store(out or scratch_dir(spark, "json-ingest"))
     run_id = run_id or store.new_run_id()
     parsed = articles_from_json(read_table(spark, base, "api_articles"))
-    bad = parsed.filter(F.col("bad_field")).select(
-        F.col("response_id").alias("id"), "url", F.lit("bad_field").alias("reason")
-    )
-    usable = parsed.filter(
-        ~F.col("bad_field")
-        & F.coalesce(F.length("title") > 0, F.lit(False))
-        & F.coalesce(F.length("content") > 0, F.lit(False))
-    )
-    run = store_article_rows(
-        usable.drop("bad_field"), target, run_id, stored_at, key="response_id", extra_rejects=bad
-    )
+    usable = parsed.filter("bad_field OR (title <> '' AND content <> '')")
+    limits = extract.reject_reason(F.col("domain"), F.col("url"), F.col("title"))
+    judged = usable.withColumn("reason", F.when(F.col("bad_field"), F.lit("bad_field")).otherwise(limits))
+    run = store_article_rows(judged, target, run_id, stored_at, key="response_id", key_names_body=True)
     return run.select("response_id", *CATALOG_COLUMNS)
 
 
@@ -229,9 +197,7 @@ def write_feed(spark: SparkSession, base: str, out: str | None = None, run_id: s
     run_id = run_id or store.new_run_id()
     pages = read_table(spark, base, "crawled_pages").select("page_id", "url", "status", "html")
     arts = extract.accepted_articles(extract.extract_articles(pages))
-    lines = arts.select(
-        "page_id", feed_line(F.col("content"), F.col("domain"), F.col("url"), F.col("title")).alias("feed")
-    )
+    lines = cut_lineage(feed_records(arts))
     files = store.publish_feed(lines, target.feed, run_id, dt.datetime.now(dt.timezone.utc))
     if not files:
         return spark.createDataFrame([], "content string, domain string, url string, title string")
@@ -251,15 +217,20 @@ def merge_catalog(spark: SparkSession, base: str, out: str | None = None, run_id
     run_id = run_id or store.new_run_id()
     pages = read_table(spark, base, "crawled_pages").select("page_id", "url", "fetched_at", "status", "html")
     arts = extract.accepted_articles(extract.extract_articles(pages, keep=("page_id", "fetched_at")))
-    newest = arts.groupBy("url").agg(
-        F.max_by(F.struct("page_id", "domain", "title", "content"), F.struct("fetched_at", "page_id")).alias("_a")
-    ).select("url", "_a.*")
     stored = read_table(spark, base, "stored_articles")
     latest = stored.groupBy("url").agg(
         F.max_by(F.struct(*CATALOG_COLUMNS), F.struct("date_stored", "article_id")).alias("_c")
     ).select("_c.*")
     when = store.utc(stored_at) if stored_at else store.merge_time(spark, f"{root.rstrip('/')}/merge_times", run_id)
-    run_rows = catalog_rows(newest, run_id, F.lit(when)).select(*CATALOG_COLUMNS)
+    # Content turns into its key before rows are compared, so only narrow rows are grouped.
+    keyed = arts.withColumn("body_key", body_key(F.lit(run_id), F.col("url"), F.col("content")))
+    newest = F.max_by(F.struct("domain", "title", "body_key"), F.struct("fetched_at", "page_id"))
+    run_rows = cut_lineage(
+        keyed.groupBy("url")
+        .agg(newest.alias("_a"))
+        .select("url", "_a.*", F.lit(None).cast("string").alias("date_published"), F.lit(when).alias("date_stored"))
+        .select(*CATALOG_COLUMNS)
+    )
     kept = latest.join(run_rows.select("url"), "url", "left_anti")
     merged = kept.unionByName(run_rows)
     path = f"{root.rstrip('/')}/merged"
@@ -281,3 +252,10 @@ def article_catalog_rows(spark: SparkSession, base: str, run_id: str | None = No
 def article_feed_records(spark: SparkSession, base: str) -> DataFrame:
     """One JSON feed line for each storable article."""
     return feed_records(_accepted(spark, base))
+
+
+def article_body_keys(spark: SparkSession, base: str, run_id: str | None = None, base_path: str = "") -> DataFrame:
+    """The storage key of each article's body."""
+    pages = read_table(spark, base, "crawled_pages").select("page_id", "url", "status", "html")
+    key = body_key(F.lit(run_id or store.new_run_id()), F.col("url"), F.col("content"), base_path)
+    return extract.extract_articles(pages).select("page_id", key.alias("body_key"))

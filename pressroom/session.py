@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Pages are large: keep Arrow batches for the HTML scan small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    # Of a key repeated in a JSON object, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

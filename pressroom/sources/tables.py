@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
+def read_feed_text(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every line of the feed files in a folder, unchanged; only LF ends a line."""
+    return spark.read.option("lineSep", "\n").text(feed_dir).select("value")
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over the cluster when it arrives in too few partitions.
 

@@ -65,6 +65,10 @@ def test_batch_start_and_file_time(spark):
     assert str(row.b) == "2026-03-04 12:37:00" and str(row.n) == "2026-03-04 12:36:57"
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    assert decode(spark, ['{"content": "x", "content": "y"}']) == [(True, None, "y", None)]
+
+
 def test_text_after_the_record_is_not_json(spark):
     lines = ['{"content": "x"} junk', '{"content": "x"}, {"content": "y"}', '{"content": "x"} ', "", "]["]
     rows = spark.createDataFrame([(v,) for v in lines], "value string")
