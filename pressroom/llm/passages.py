@@ -1,16 +1,17 @@
 """Passages that repeat across documents.
 
-Texts are cut into short paragraphs at line ends and at some ends of sentences,
-chosen by the words before them, so that a passage is cut alike wherever it
-stands.  Paragraphs whose MinHash bands collide are compared by the exact Jaccard
+Texts are cut into short paragraphs at places chosen by the words around them, so
+that a passage is cut alike wherever it stands.  Paragraphs whose MinHash bands collide are compared by the exact Jaccard
 similarity of their word shingles, and similar ones form components.  A passage
 is a row of neighbouring paragraphs that also occur in other documents.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,32 +25,40 @@ from pressroom.llm.storage import broadcast_if_small, saved, table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Two paragraphs of that similarity collide in some band with 99.4 %.
-BANDS, BAND_ROWS = 5, 2
-MIN_PARAGRAPH_WORDS = 8
+# Two paragraphs of that similarity collide in some band with 99.2 %.
+BANDS, BAND_ROWS = 3, 1
+# Words on either side that decide on a cut; paragraphs have more words than that,
+# about twice as many.
+REACH = 4
 # Cuts at the edges cost a repeated passage some of its words.
 MIN_PASSAGE_WORDS = 30
 # Different paragraphs of one band that a task compares at once; more are
 # compared block by block.
-BLOCK = 2000
+BLOCK = 20_000
 
-_LINE = re.compile(r"[^\n]+")
-_STOP = re.compile(r"[.!?]+\s+")
+_WORD = re.compile(r"\S+")
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_UNIT = "doc_id long, place int, start int, end int, words int, node long, text string, bands array<long>"
+_UNIT = "doc_id long, place int, start int, end int, first_word int, end_word int, node long, text string, bands array<long>"
 
 
-def paragraphs(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each paragraph."""
-    for line in _LINE.finditer(text):
-        start, end = line.span()
-        for stop in _STOP.finditer(text, start, end):
-            if zlib.crc32(text[max(start, stop.start() - 12) : stop.start()].encode("utf-8", "replace")) & 1:
-                yield start, stop.end()
-                start = stop.end()
-        if start < end:
-            yield start, end
+def paragraphs(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """Start and end of each paragraph, in characters and then in words.
+
+    A paragraph begins at each pair of words whose hash is the least among those of
+    the ``REACH`` pairs on either side.
+    """
+    places = [m.span() for m in _WORD.finditer(text)]
+    if not places:
+        return
+    words = text.lower().split()
+    pairs = [zlib.crc32(f"{a} {b}".encode("utf-8", "replace")) for a, b in zip(words, [*words[1:], ""])]
+    edge = [2**32] * REACH
+    around = np.lib.stride_tricks.sliding_window_view(np.array(edge + pairs + edge, dtype=np.int64), 2 * REACH + 1)
+    least = (around[:, REACH] < around[:, :REACH].min(axis=1)) & (around[:, REACH] <= around[:, REACH + 1 :].min(axis=1))
+    starts = [0, *(int(i) for i in np.flatnonzero(least) if i), len(places)]
+    for first, end in zip(starts, starts[1:]):
+        yield places[first][0], places[end - 1][1], first, end
 
 
 def shingles(text: str) -> list[int]:
@@ -64,12 +73,12 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
         rows, hashes, firsts = [], [], []
         for doc_id, text in zip(docs["doc_id"], docs["text"]):
-            for place, (start, end) in enumerate(paragraphs(text or "")):
+            for place, (start, end, first, last) in enumerate(paragraphs(text or "")):
                 part = text[start:end]
                 words = part.lower().split()
-                if len(words) >= MIN_PARAGRAPH_WORDS:
+                if len(words) >= SHINGLE_WORDS:
                     node = xxhash.xxh64_intdigest(" ".join(words))
-                    rows.append((doc_id, place, start, end, len(words), node - (node >> 63 << 64), part))
+                    rows.append((doc_id, place, start, end, first, last, node - (node >> 63 << 64), part))
                     firsts.append(len(hashes))
                     hashes += shingles(part)
         if rows:
@@ -79,7 +88,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i, values in enumerate(least):
                 band = i // BAND_ROWS
                 bands[:, band] = (bands[:, band] + values + np.uint64(band)) * _FACTORS[0]
-            out = pd.DataFrame(rows, columns=["doc_id", "place", "start", "end", "words", "node", "text"])
+            out = pd.DataFrame(rows, columns=["doc_id", "place", "start", "end", "first_word", "end_word", "node", "text"])
             yield out.assign(bands=list(bands.view(np.int64)))
 
 
@@ -117,19 +126,33 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _trees(group: list[tuple[int, frozenset[int]]]) -> list[tuple[int, int]]:
-    edges, left = [], group
-    while len(left) > 1:
-        reached, left = [left[0]], left[1:]
-        while reached and left:
-            node, own = reached.pop()
-            near, far = [], []
-            for other in left:
-                common = len(own & other[1])
-                alike = common >= SIMILARITY * (len(own) + len(other[1]) - common)
-                (near if alike else far).append(other)
-            edges += [(node, other[0]) for other in near]
-            reached += near
-            left = far
+    """Edges that connect the similar ones of a group.
+
+    Similar sets share one of their rarest shingles, so that only sets which do
+    are compared.  Unlike paragraphs that all hold a frequent phrase thus stay apart.
+    """
+    frequency = Counter(shingle for _, own in group for shingle in own)
+    rarest, holders = [], defaultdict(list)
+    for i, (_, own) in enumerate(group):
+        enough = len(own) - math.ceil(SIMILARITY * len(own) - 1e-9) + 1
+        rarest.append(sorted(own, key=lambda shingle: (frequency[shingle], shingle))[:enough])
+        for shingle in rarest[i]:
+            holders[shingle].append(i)
+    edges, left = [], set(range(len(group)))
+    while left:
+        reached = [left.pop()]
+        while reached:
+            i = reached.pop()
+            node, own = group[i]
+            for shingle in rarest[i]:
+                holders[shingle] = others = [j for j in holders[shingle] if j in left]
+                for j in others:
+                    other, its = group[j]
+                    common = len(own & its)
+                    if common >= SIMILARITY * (len(own) + len(its) - common):
+                        edges.append((node, other))
+                        reached.append(j)
+                        left.discard(j)
     return edges
 
 
@@ -166,7 +189,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     parts = docs.select("doc_id", "text").mapInPandas(_cut, _UNIT)
     units = saved(parts, "paragraphs")
     groups = components(similar_paragraphs(units))
-    places = units.select("doc_id", "place", "start", "end", "words", "node").join(groups, "node", "left")
+    places = units.select("doc_id", "place", "start", "end", "first_word", "end_word", "node").join(groups, "node", "left")
     places = saved(places.withColumn("component", F.coalesce("component", "node")).drop("node"), "places")
     shared = places.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     shared = saved(shared.filter("first_doc_id < last").drop("last"), "shared")
@@ -174,7 +197,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy("place")
     in_row = repeated.withColumn("row", F.col("place") - F.row_number().over(order))
     passages = in_row.groupBy("doc_id", "row").agg(
-        F.min_by("first_doc_id", "place").alias("first_doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")
+        F.min_by("first_doc_id", "place").alias("first_doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), (F.max("end_word") - F.min("first_word")).alias("words")
     )
     return passages.filter(F.col("words") >= MIN_PASSAGE_WORDS).select(
         "doc_id", "first_doc_id", "start", "end", "words", (F.col("doc_id") != F.col("first_doc_id")).alias("removed")

@@ -1,4 +1,6 @@
 import random
+import re
+import time
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ def test_finds_planted_passages_and_leaves_clean_documents(spark, documents):
     for i in range(0, 12):  # inside a line, at the end, and as a line of its own
         rows[i] = (i, [f"{rows[i][1]} {passage} {prose(rnd, 60)}", f"{rows[i][1]} {passage}", f"{rows[i][1]}\n{passage}\nend"][i % 3])
     rows[20], rows[21] = (20, edited), (21, edited.replace(edited.split()[90], "changed"))
-    rows += [(50, None), (51, ""), (52, "Short line. Repeated."), (53, "Short line. Repeated."), (0, rows[0][1])]
+    rows += [(50, None), (51, ""), (52, "Short line. Repeated."), (53, "Short line. Repeated."), (54, "word"), (0, rows[0][1])]
     docs = documents(rows).withColumn("node", F.lit("clash"))
     found = passages.repeated_passages(docs).collect()
     assert {r["doc_id"] for r in found} == {*range(12), 20, 21}
@@ -36,6 +38,7 @@ def test_blocks_join_what_one_group_joins(spark, monkeypatch):
     rnd = random.Random(9)
     base = prose(rnd, 60).split()
     texts = {i: " ".join("x" if k == i % 60 else w for k, w in enumerate(base)) for i in range(60)}
+    monkeypatch.setattr(passages, "paragraphs", lambda text: [(0, len(text), 0, len(text.split()))])
     units = pd.concat(passages._cut(iter([pd.DataFrame({"doc_id": list(texts), "text": [t.replace(".", "") for t in texts.values()]})])))
     df = spark.createDataFrame([(int(r.node), r.text, [int(b) for b in r.bands]) for r in units.itertuples()], "node long, text string, bands array<long>")
     whole = passages.components(passages.similar_paragraphs(df)).collect()
@@ -44,6 +47,25 @@ def test_blocks_join_what_one_group_joins(spark, monkeypatch):
     assert sorted(whole) == sorted(split) and len({r["component"] for r in whole}) == 1
 
 
+def test_unlike_paragraphs_that_share_a_phrase_are_not_compared_pairwise():
+    rnd = random.Random(4)
+    phrase = frozenset(range(3))
+    group = [(i, phrase | {rnd.randrange(10, 2**60) for _ in range(3)}) for i in range(20_000)]
+    started = time.process_time()
+    assert passages._trees([*group, (-1, group[0][1])]) in ([(0, -1)], [(-1, 0)])
+    assert time.process_time() - started < 10
+
+
+def test_finds_passages_of_short_sentences_inside_lines(spark, documents):
+    rnd = random.Random(5)
+    rows = []
+    for case in range(30):
+        passage = re.sub(r"(\S+ \S+ \S+)", r"\1.", prose(rnd, 60)) if case % 2 else prose(rnd, 60).replace(".", "")
+        rows += [(2 * case + i, f"{prose(rnd, 40)[:-1]} {passage} {prose(rnd, 40)}") for i in range(2)]
+    found = {r["doc_id"] for r in passages.repeated_passages(documents(rows)).collect()}
+    assert len(found) >= 58
+
+
 def test_collisions_across_batches():
     rows = pd.DataFrame({"band": [1, 2, 2, 2, 2, 2, 3, 4, 4], "node": [1, 1, 1, 2, 3, 4, 1, 5, 6]})
     for size in (1, 2, 3, 9):
