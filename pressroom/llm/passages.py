@@ -9,8 +9,6 @@ is a row of neighbouring paragraphs that also occur in other documents.
 from __future__ import annotations
 
 import math
-import re
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -36,29 +34,38 @@ MIN_PASSAGE_WORDS = 30
 # compared block by block.
 BLOCK = 20_000
 
-_WORD = re.compile(r"\S+")
+# Paragraphs that a task hands on at once.
+UNITS_AT_ONCE = 20_000
+
+# Whether a code point is white space; the last entry stands for all beyond.
+_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _UNIT = "doc_id long, place int, start int, end int, first_word int, end_word int, node long, text string, bands array<long>"
 
 
-def paragraphs(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """Start and end of each paragraph, in characters and then in words.
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each word's hash and those of the next ``size`` - 1 words."""
+    following = np.concatenate([hashes, np.zeros(size - 1, dtype=np.uint64)])
+    mixed = np.zeros(len(hashes), dtype=np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ following[i : i + len(hashes)]) * _FACTORS[0]
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def cuts(hashes: np.ndarray) -> np.ndarray:
+    """Where paragraphs begin, in words, and the end of the last one.
 
     A paragraph begins at each pair of words whose hash is the least among those of
     the ``REACH`` pairs on either side.
     """
-    places = [m.span() for m in _WORD.finditer(text)]
-    if not places:
-        return
-    words = text.lower().split()
-    pairs = [zlib.crc32(f"{a} {b}".encode("utf-8", "replace")) for a, b in zip(words, [*words[1:], ""])]
-    edge = [2**32] * REACH
-    around = np.lib.stride_tricks.sliding_window_view(np.array(edge + pairs + edge, dtype=np.int64), 2 * REACH + 1)
-    least = (around[:, REACH] < around[:, :REACH].min(axis=1)) & (around[:, REACH] <= around[:, REACH + 1 :].min(axis=1))
-    starts = [0, *(int(i) for i in np.flatnonzero(least) if i), len(places)]
-    for first, end in zip(starts, starts[1:]):
-        yield places[first][0], places[end - 1][1], first, end
+    edge = np.full(REACH, 2**64 - 1, dtype=np.uint64)
+    around = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, runs(hashes, 2), edge]), 2 * REACH + 1)
+    own = around[:, REACH]
+    least = (own < around[:, :REACH].min(axis=1)) & (own <= around[:, REACH + 1 :].min(axis=1))
+    least[0] = True
+    return np.append(np.flatnonzero(least), len(hashes))
 
 
 def shingles(text: str) -> list[int]:
@@ -71,25 +78,54 @@ def shingles(text: str) -> list[int]:
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        rows, hashes, firsts = [], [], []
+        held, texts = [], []
         for doc_id, text in zip(docs["doc_id"], docs["text"]):
-            for place, (start, end, first, last) in enumerate(paragraphs(text or "")):
-                part = text[start:end]
-                words = part.lower().split()
-                if len(words) >= SHINGLE_WORDS:
-                    node = xxhash.xxh64_intdigest(" ".join(words))
-                    rows.append((doc_id, place, start, end, first, last, node - (node >> 63 << 64), part))
-                    firsts.append(len(hashes))
-                    hashes += shingles(part)
-        if rows:
-            mixed = np.array(hashes, dtype=np.uint64)
-            least = [np.minimum.reduceat((mixed * f) ^ (mixed * f >> np.uint64(29)), firsts) for f in _FACTORS]
-            bands = np.zeros((len(rows), BANDS), dtype=np.uint64)
-            for i, values in enumerate(least):
-                band = i // BAND_ROWS
-                bands[:, band] = (bands[:, band] + values + np.uint64(band)) * _FACTORS[0]
-            out = pd.DataFrame(rows, columns=["doc_id", "place", "start", "end", "first_word", "end_word", "node", "text"])
-            yield out.assign(bands=list(bands.view(np.int64)))
+            if text and not text.isspace():
+                numbers = _units(doc_id, text)
+                held.append(numbers)
+                texts += [text[start:end] for start, end in numbers[:, 2:4].tolist()]
+            if len(texts) > UNITS_AT_ONCE:
+                yield _frame(held, texts)
+                held, texts = [], []
+        if texts:
+            yield _frame(held, texts)
+
+
+def _frame(held: list[np.ndarray], texts: list[str]) -> pd.DataFrame:
+    numbers = np.concatenate(held)
+    names = ["doc_id", "place", "start", "end", "first_word", "end_word", "node"]
+    frame = pd.DataFrame(numbers[:, : len(names)], columns=names)
+    return frame.assign(text=texts, bands=list(numbers[:, len(names) :]))
+
+
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the text's words."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    space = np.concatenate([[True], _SPACE[np.minimum(points, len(_SPACE) - 1)], [True]])
+    return np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+
+
+def _units(doc_id: int, text: str) -> np.ndarray:
+    """A row of numbers for each paragraph that has a whole shingle."""
+    words = text.lower().split()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    edges = cuts(hashes)
+    long = np.diff(edges) >= SHINGLE_WORDS
+    first, end = edges[:-1][long], edges[1:][long]
+    starts, ends = word_places(text)
+    nodes = [xxhash.xxh64_intdigest(" ".join(words[a:b])) for a, b in zip(first.tolist(), end.tolist())]
+    # Each second range lies between two paragraphs' shingles and is left out.
+    ranges = np.column_stack([first, end - SHINGLE_WORDS + 1]).ravel()
+    mixed = runs(hashes, SHINGLE_WORDS)
+    bands = np.zeros((BANDS, len(first)), dtype=np.uint64)
+    for i, factor in enumerate(_FACTORS if len(first) else ()):
+        values = mixed * factor
+        least = np.minimum.reduceat(values ^ (values >> np.uint64(29)), ranges)[::2]
+        band = i // BAND_ROWS
+        bands[band] = (bands[band] + least + np.uint64(band)) * _FACTORS[0]
+    hashed = [np.array(nodes, dtype=np.uint64).view(np.int64), *bands.view(np.int64)]
+    owner = np.full(len(first), doc_id, dtype=np.int64)
+    return np.column_stack([owner, np.arange(len(first)), starts[first], ends[end - 1], first, end, *hashed])
 
 
 def _colliding(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,6 +2,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def test_blocks_join_what_one_group_joins(spark, monkeypatch):
     rnd = random.Random(9)
     base = prose(rnd, 60).split()
     texts = {i: " ".join("x" if k == i % 60 else w for k, w in enumerate(base)) for i in range(60)}
-    monkeypatch.setattr(passages, "paragraphs", lambda text: [(0, len(text), 0, len(text.split()))])
+    monkeypatch.setattr(passages, "cuts", lambda hashes: np.array([0, len(hashes)]))
     units = pd.concat(passages._cut(iter([pd.DataFrame({"doc_id": list(texts), "text": [t.replace(".", "") for t in texts.values()]})])))
     df = spark.createDataFrame([(int(r.node), r.text, [int(b) for b in r.bands]) for r in units.itertuples()], "node long, text string, bands array<long>")
     whole = passages.components(passages.similar_paragraphs(df)).collect()
@@ -66,6 +67,11 @@ def test_finds_passages_of_short_sentences_inside_lines(spark, documents):
     assert len(found) >= 58
 
 
+def test_word_places_follow_split():
+    text = "\u3000a\u00a0bc \U0001f600\x1cd\n"
+    assert [text[a:b] for a, b in zip(*passages.word_places(text))] == text.split()
+
+
 def test_collisions_across_batches():
     rows = pd.DataFrame({"band": [1, 2, 2, 2, 2, 2, 3, 4, 4], "node": [1, 1, 1, 2, 3, 4, 1, 5, 6]})
     for size in (1, 2, 3, 9):
