@@ -224,9 +224,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     parts = docs.select("doc_id", "text").mapInPandas(_cut, _UNIT)
     units = saved(parts, "paragraphs")
-    groups = components(similar_paragraphs(units))
+    groups = broadcast_if_small(saved(components(similar_paragraphs(units)), "groups"))
     places = units.select("doc_id", "place", "start", "end", "first_word", "end_word", "node").join(groups, "node", "left")
-    places = saved(places.withColumn("component", F.coalesce("component", "node")).drop("node"), "places")
+    places = places.withColumn("component", F.coalesce("component", "node")).drop("node")
     shared = places.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     shared = saved(shared.filter("first_doc_id < last").drop("last"), "shared")
     repeated = places.join(shared, "component").distinct()
