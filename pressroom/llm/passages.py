@@ -2,15 +2,18 @@
 
 Texts are cut into short paragraphs at places chosen by the words around them, so
 that a passage is cut alike wherever it stands.  Paragraphs whose MinHash bands collide are compared by the exact Jaccard
-similarity of their word shingles, and similar ones form components.  A passage
-is a row of neighbouring paragraphs that also occur in other documents.
+similarity of their word shingles, and similar ones form components.  Rows of
+paragraphs that another document holds too are then followed word by word in both
+texts, over small edits, to where the likeness ends.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,8 +31,13 @@ BANDS, BAND_ROWS = 3, 1
 # Words on either side that decide on a cut; paragraphs have more words than that,
 # about twice as many.
 REACH = 4
-# Cuts at the edges cost a repeated passage some of its words.
 MIN_PASSAGE_WORDS = 30
+# Paragraphs without a match that may lie between two of one row.
+GAP = 6
+# Characters around a row that are compared at first; rows that go on get more.
+MARGIN = 1000
+# Words of either text that an edit may replace, the smallest edits first.
+EDITS = sorted(((x, y) for x in range(9) for y in range(9) if x or y), key=sum)
 # Different paragraphs of one band that a task compares at once; more are
 # compared block by block.
 BLOCK = 20_000
@@ -213,31 +221,208 @@ def similar_paragraphs(units: DataFrame) -> DataFrame:
     return grouped.mapInPandas(_similar, "a long, b long")
 
 
+def _equal_stretches(a: list[str], b: list[str], i: int, j: int) -> Iterator[tuple[int, int, int]]:
+    """From a[i] and b[j] on, where each equal stretch ends in both, and how many
+    shingles the stretches have had so far."""
+    common = 0
+    while True:
+        begin = i
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        common += max(0, i - begin - SHINGLE_WORDS + 1)
+        yield i, j, common
+        for x, y in EDITS:
+            after = a[i + x : i + x + SHINGLE_WORDS]
+            if len(after) == SHINGLE_WORDS and after == b[j + y : j + y + SHINGLE_WORDS]:
+                i, j = i + x, j + y
+                break
+        else:
+            return
+
+
+def alike_around(a: list[str], b: list[str], i: int, j: int) -> tuple[int, int]:
+    """Start and end in ``a`` of the passage around a[i] and b[j] that both hold.
+
+    Equal words always belong to it; beyond an edit it goes on as long as the whole
+    keeps the Jaccard similarity of SIMILARITY.
+    """
+    after = [(x - i, y - j, n) for x, y, n in _equal_stretches(a, b, i, j)]
+    before = list(_equal_stretches(a[:i][::-1], b[:j][::-1], 0, 0))
+    # Shingles across the place itself, where the words on both sides are equal.
+    across = max(0, min(SHINGLE_WORDS - 1, before[0][0]) + min(SHINGLE_WORDS - 1, after[0][0]) - SHINGLE_WORDS + 1)
+
+    def similar(left: tuple[int, int, int], right: tuple[int, int, int]) -> bool:
+        common = left[2] + right[2] + across
+        total = left[0] + right[0] + left[1] + right[1] - 2 * (SHINGLE_WORDS - 1)
+        return common >= SIMILARITY * (total - common)
+
+    left, right = before[0], after[0]
+    for _ in range(2):
+        right = next((x for x in reversed(after) if x[0] > right[0] and similar(left, x)), right)
+        left = next((x for x in reversed(before) if x[0] > left[0] and similar(x, right)), left)
+    return i - left[0], i + right[0]
+
+
+def _words_within(text: str, offset: int, size: int, low: int, high: int) -> tuple[list[str], np.ndarray, np.ndarray, bool, bool]:
+    """Lower-cased words between two offsets of a document, of which ``text`` is the
+    part from ``offset`` on, with their places, and whether words before or after
+    them are missing because the part is too small."""
+    starts, ends = word_places(text)
+    words = text.lower().split()
+    # The part's first and last word may be cut.
+    first, last = int(offset > 0), len(words) - (len(text) >= size)
+    starts, ends = starts + offset, ends + offset
+    inner_first = max(first, int(np.searchsorted(starts, low)))
+    inner_last = max(inner_first, min(last, int(np.searchsorted(ends, high, "right"))))
+    kept = slice(inner_first, inner_last)
+    return words[kept], starts[kept], ends[kept], offset > 0 and inner_first == first, len(text) >= size and inner_last == last
+
+
+def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The parts of each row's text that its partner holds too."""
+    for rows in batches:
+        found = []
+        for r in rows.itertuples(index=False):
+            a, starts, ends, more_before, more_after = _words_within(r.own, r.own_from, r.own_size, r.low, r.high)
+            b, its_starts, _, its_before, its_after = _words_within(r.other, r.other_from, r.other_size, 0, 2**31 - 1)
+            parts, cut = [], False
+            for seed in r.seeds:
+                i, end = int(np.searchsorted(starts, seed["start"])), int(np.searchsorted(ends, seed["end"], "right"))
+                known = parts[-1][1] if parts else 0
+                if parts and end < known + SHINGLE_WORDS and i < known:
+                    continue
+                j = int(np.searchsorted(its_starts, seed["its_start"]))
+                at = max(i, known)
+                left, right = alike_around(a[known:], b, at - known, j + at - i)
+                # Paragraphs can be alike through others, without a shingle in common.
+                left, right = (left + known, right + known) if right - left >= SHINGLE_WORDS else (at, end)
+                cut |= (left == 0 and more_before) or (right == len(a) and more_after)
+                cut |= (j - (i - left) <= 0 and its_before) or (j + right - i >= len(b) and its_after)
+                if parts and left <= known:
+                    parts[-1][1] = right
+                else:
+                    parts.append([left, right])
+            shift = r.seeds[0]["first_word"] - int(np.searchsorted(starts, r.seeds[0]["start"]))
+            found += [
+                (r.doc_id, r.row, r.first_doc_id, int(starts[x]), int(ends[y - 1]), x + shift, y + shift, bool(cut)) for x, y in parts
+            ]
+        yield pd.DataFrame(found, columns=[c.split()[0] for c in _PART.split(", ")])
+
+
+_PART = "doc_id long, row long, first_doc_id long, start long, end long, first_word long, end_word long, cut boolean"
+
+
+def _followed(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` of repeated paragraphs with their true ends."""
+    done, margin = [], MARGIN
+    longest = docs.agg(F.max(F.length("text"))).first()[0] or 0
+    while True:
+        size = F.col("end") - F.col("start") + 2 * margin
+        its_size = F.col("its_end") - F.col("its_start") + 2 * margin
+        sides = rows.select(
+            "doc_id", "row",
+            F.inline(
+                F.array(
+                    F.struct(F.lit(True).alias("own"), F.col("doc_id").alias("source"), F.greatest(F.col("start") - margin, F.lit(0)).alias("from"), size.alias("size")),
+                    F.struct(F.lit(False).alias("own"), F.col("partner").alias("source"), F.greatest(F.col("its_start") - margin, F.lit(0)).alias("from"), its_size.alias("size")),
+                )
+            ),
+        )
+        texts = docs.select(F.col("doc_id").alias("source"), "text").join(broadcast_if_small(sides), "source")
+        part = F.substring("text", F.col("from").cast("int") + 1, F.col("size").cast("int"))
+        texts = texts.select("doc_id", "row", "own", "from", "size", part.alias("part"))
+        both = texts.groupBy("doc_id", "row").agg(
+            *[
+                F.max(F.when(F.col("own") == own, F.col(column))).alias(name + suffix)
+                for own, name in ((True, "own"), (False, "other"))
+                for column, suffix in (("part", ""), ("from", "_from"), ("size", "_size"))
+            ]
+        )
+        wanted = rows.select("doc_id", "row", "first_doc_id", "low", "high", "seeds")
+        found = saved(both.join(wanted, ["doc_id", "row"]).mapInPandas(_follow, _PART), "followed")
+        cut = found.filter("cut").select("doc_id", "row").distinct()
+        if margin > longest or cut.isEmpty():
+            return reduce(DataFrame.unionByName, [*done, found]).drop("cut", "row")
+        done.append(found.join(cut, ["doc_id", "row"], "left_anti").select(found.columns))
+        rows, margin = rows.join(cut, ["doc_id", "row"], "left_semi"), 16 * margin
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, first_doc_id, start, end, words, removed for each passage that other
     documents hold too.
 
-    first_doc_id is the smallest doc_id that has the passage's first paragraph;
-    there the passage stays, elsewhere it counts as removed.  Offsets are in code
-    points.  Null and empty texts hold no passage, and rows that repeat a doc_id
-    are one document.
+    first_doc_id is the smallest doc_id that has the passage's first part; there the
+    passage stays, elsewhere it counts as removed.  Offsets are in code points.
+    Null and empty texts hold no passage, and rows that repeat a doc_id are one
+    document.
     """
     parts = docs.select("doc_id", "text").mapInPandas(_cut, _UNIT)
     units = saved(parts, "paragraphs")
     groups = broadcast_if_small(saved(components(similar_paragraphs(units)), "groups"))
     places = units.select("doc_id", "place", "start", "end", "first_word", "end_word", "node").join(groups, "node", "left")
     places = places.withColumn("component", F.coalesce("component", "node")).drop("node")
-    shared = places.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    shared = saved(shared.filter("first_doc_id < last").drop("last"), "shared")
-    repeated = places.join(shared, "component").distinct()
+    shared = places.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+    shared = saved(shared.filter("first_doc_id < last_doc_id"), "shared")
+    repeated = saved(places.join(shared, "component").distinct(), "repeated")
+    # A passage is compared with the first document that has it, and there with the last.
+    partner = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("last_doc_id")).otherwise(F.col("first_doc_id"))
+    ends = repeated.filter("doc_id in (first_doc_id, last_doc_id)").groupBy("component", F.col("doc_id").alias("partner"))
+    ends = saved(ends.agg(F.min("start").alias("its_start")), "partners")
+    seeds = repeated.withColumn("partner", partner).join(broadcast_if_small(ends), ["component", "partner"])
     order = Window.partitionBy("doc_id").orderBy("place")
-    in_row = repeated.withColumn("row", F.col("place") - F.row_number().over(order))
-    passages = in_row.groupBy("doc_id", "row").agg(
-        F.min_by("first_doc_id", "place").alias("first_doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), (F.max("end_word") - F.min("first_word")).alias("words")
-    )
-    return passages.filter(F.col("words") >= MIN_PASSAGE_WORDS).select(
-        "doc_id", "first_doc_id", "start", "end", "words", (F.col("doc_id") != F.col("first_doc_id")).alias("removed")
+    goes_on = (F.col("partner") == F.lag("partner").over(order)) & (F.col("first_doc_id") == F.lag("first_doc_id").over(order))
+    goes_on &= F.col("place") - F.lag("place").over(order) <= GAP + 1
+    seeds = seeds.withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("long"))
+    seeds = seeds.withColumn("row", F.sum("begins").over(order))
+    rows = seeds.groupBy("doc_id", "row", "first_doc_id", "partner").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("its_start").alias("its_start"),
+        F.max(F.col("its_start") + F.col("end") - F.col("start")).alias("its_end"),
+        F.sort_array(F.collect_list(F.struct("start", "end", "first_word", "its_start"))).alias("seeds"),
     )
+    by_row = Window.partitionBy("doc_id").orderBy("row")
+    # A row may take over a neighbour whose words were seen earlier in its own partner.
+    limits = {
+        "low": F.when(F.lag("first_doc_id").over(by_row) > F.col("first_doc_id"), F.lag("end", 2).over(by_row)).otherwise(F.lag("end").over(by_row)),
+        "high": F.when(F.lead("first_doc_id").over(by_row) > F.col("first_doc_id"), F.lead("start", 2).over(by_row)).otherwise(F.lead("start").over(by_row)),
+    }
+    rows = rows.withColumns(limits).fillna({"low": 0, "high": 2**31 - 1})
+    found = _followed(docs, saved(rows, "rows"))
+    by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word", "first_doc_id", "start", "end")).alias("parts"))
+    passages = by_document.mapInPandas(_long_stretches, "doc_id long, first_doc_id long, start int, end int, words int")
+    return passages.withColumn("removed", F.col("doc_id") != F.col("first_doc_id"))
+
+
+def _long_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The repeated stretches that are long enough."""
+    for docs in batches:
+        passages = []
+        for doc_id, parts in docs.itertuples(index=False):
+            for stretch in _stretches([tuple(p.values()) for p in parts]):
+                if stretch[-1][1] - stretch[0][0] >= MIN_PASSAGE_WORDS:
+                    passages += [(doc_id, first_doc_id, start, end, y - x) for x, y, first_doc_id, start, end in stretch]
+        yield pd.DataFrame(passages, columns=["doc_id", "first_doc_id", "start", "end", "words"])
+
+
+def _stretches(parts: list[tuple[int, ...]]) -> list[list[list[int]]]:
+    """Stretches without a gap, of parts (first_word, end_word, first_doc_id, start,
+    end) that no longer overlap: words of several go to the smallest first_doc_id."""
+    starts, ends = {p[0]: p[3] for p in parts}, {p[1]: p[4] for p in parts}
+    edges, waiting, open_parts, found = sorted({*starts, *ends}), sorted(parts, reverse=True), [], []
+    for x, y in zip(edges, edges[1:]):
+        while waiting and waiting[-1][0] <= x:
+            part = waiting.pop()
+            heapq.heappush(open_parts, (part[2], part[1]))
+        while open_parts and open_parts[0][1] <= x:
+            heapq.heappop(open_parts)
+        if not open_parts:
+            continue
+        # Where only one text edge is known, the white space there goes along.
+        piece = [x, y, open_parts[0][0], starts.get(x, ends.get(x)), ends.get(y, starts.get(y))]
+        if not found or found[-1][-1][1] < x:
+            found.append([piece])
+        else:
+            found[-1][-1][1], found[-1][-1][4] = piece[1], piece[4]
+    return found
 
 
 def document_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -77,3 +77,19 @@ def test_collisions_across_batches():
     for size in (1, 2, 3, 9):
         out = pd.concat(passages._colliding(iter([rows.iloc[i : i + size] for i in range(0, 9, size)])))
         assert sorted(zip(out["band"], out["node"])) == [(2, 1), (2, 2), (2, 3), (2, 4), (4, 5), (4, 6)], size
+
+
+def test_finds_whole_passages_also_with_a_changed_word(spark, documents):
+    rnd = random.Random(6)
+    rows, held = [], {}
+    for case in range(60):
+        passage = prose(rnd, 80).split()[: 52 + case % 20]
+        for copy in range(2):
+            before, after = prose(rnd, 40), prose(rnd, 40)
+            if copy and case % 2:
+                passage[len(passage) // 2] = "changed"
+            rows.append((2 * case + copy, f"{before} {' '.join(passage)} {after}"))
+            held[2 * case + copy] = (len(before) + 1, len(before) + 1 + len(" ".join(passage)))
+    found = {r["doc_id"]: (r["start"], r["end"]) for r in passages.repeated_passages(documents(rows)).collect()}
+    assert len(found) >= 118
+    assert sum(found[i] == held[i] for i in found) >= 116
