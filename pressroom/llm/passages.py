@@ -351,8 +351,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, first_doc_id, start, end, words, removed for each passage that other
     documents hold too.
 
-    first_doc_id is the smallest doc_id that has the passage's first part; there the
-    passage stays, elsewhere it counts as removed.  Offsets are in code points.
+    first_doc_id is the smallest doc_id that has the passage; there it stays,
+    elsewhere it counts as removed.  Where neighbouring parts of a repeated stretch
+    are first seen in different documents, each part is a row of its own, and
+    MIN_PASSAGE_WORDS holds for the whole stretch.  Offsets are in code points.
     Null and empty texts hold no passage, and rows that repeat a doc_id are one
     document.
     """
@@ -393,7 +395,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def _long_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The repeated stretches that are long enough."""
+    """The repeated stretches that are long enough, split where first_doc_id changes."""
     for docs in batches:
         passages = []
         for doc_id, parts in docs.itertuples(index=False):
@@ -420,8 +422,10 @@ def _stretches(parts: list[tuple[int, ...]]) -> list[list[list[int]]]:
         piece = [x, y, open_parts[0][0], starts.get(x, ends.get(x)), ends.get(y, starts.get(y))]
         if not found or found[-1][-1][1] < x:
             found.append([piece])
-        else:
+        elif found[-1][-1][2] == piece[2]:
             found[-1][-1][1], found[-1][-1][4] = piece[1], piece[4]
+        else:
+            found[-1].append(piece)
     return found
 
 

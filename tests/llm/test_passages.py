@@ -93,3 +93,15 @@ def test_finds_whole_passages_also_with_a_changed_word(spark, documents):
     found = {r["doc_id"]: (r["start"], r["end"]) for r in passages.repeated_passages(documents(rows)).collect()}
     assert len(found) >= 118
     assert sum(found[i] == held[i] for i in found) >= 116
+
+
+def test_each_part_stays_where_it_is_first_seen(spark, documents):
+    rnd = random.Random(7)
+    header, body = prose(rnd, 60), prose(rnd, 100)
+    rows = [(1, f"{header} {prose(rnd, 80)}"), (2, f"{header} {body}"), (3, f"{header} {body}")]
+    found = passages.repeated_passages(documents(rows)).orderBy("doc_id", "start").collect()
+    assert [(r["doc_id"], r["first_doc_id"], r["removed"]) for r in found] == [
+        (1, 1, False), (2, 1, True), (2, 2, False), (3, 1, True), (3, 2, True),
+    ]
+    kept = rows[1][1][found[2]["start"] : found[2]["end"]]
+    assert len(kept.split()) >= len(body.split()) - 10
