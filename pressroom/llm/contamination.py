@@ -2,14 +2,14 @@
 
 Texts become templates: a number, a name and a unit turn into a placeholder of
 their type.  Windows of ``WINDOW`` template words are hashed and joined with
-those of the benchmark.  Where enough windows of an item line up in a document,
-the slots are compared: each value of the item must stand for one value of the
+those of the benchmark.  Where enough windows of an item lie in line in a document,
+or out of line by a few words, the slots are compared: each value of the item must stand for one value of the
 document throughout, otherwise the likeness is an accident of the template.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.llm.storage import broadcast_if_small, saved, table
@@ -28,10 +28,15 @@ UNITS = (
 # Private-use characters that mark a slot's type before its value.
 _NUMBER, _NAME, _UNIT = "\ue000", "\ue001", "\ue002"
 _MARKS = f"{_NUMBER}-{_UNIT}"
-_BREAK = rf"[^\p{{L}}\p{{M}}0-9{_MARKS}]++"
+# Joins the words of one name.
+_JOINT = "\ue003"
+_BREAK = rf"[^\p{{L}}\p{{M}}0-9{_MARKS}{_JOINT}]++"
+# A capital inside a sentence makes a name; after a full stop or at the start of a
+# line it is only a beginning.
+INNER_NAMES = r"\p{Lu}(?<=[\p{L},;] .)[\p{L}\p{M}]++"
 
 
-def marked_words(text: Column) -> Column:
+def marked_words(text: Column, names: str = INNER_NAMES) -> Column:
     """The text's words without punctuation; slots start with their type's mark."""
     # Patterns begin with the rarest character and look back from there, so that
     # most places of a text are passed over after one comparison.
@@ -39,9 +44,8 @@ def marked_words(text: Column) -> Column:
     numbers = F.regexp_replace(numbers, r"[0-9](?<![\p{L}0-9].)[0-9]*+", f" {_NUMBER}$0 ")
     numbers = F.regexp_replace(numbers, rf"(?i)({_NUMBER}[0-9]++\s++)({UNITS})(?!\p{{L}})", f"$1{_UNIT}$2")
     text = F.when(text.rlike("[0-9]"), numbers).otherwise(text)
-    # A capital inside a sentence makes a name; after a full stop or at the
-    # start of a line it is only a beginning.
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L},;] .)[\p{L}\p{M}]++", f"{_NAME}$0")
+    text = F.regexp_replace(text, names, f"{_NAME}$0")
+    text = F.regexp_replace(text, rf" {_NAME}(?<={_NAME}[\p{{L}}\p{{M}}]{{1,40}} .)", _JOINT)
     return F.array_remove(F.split(text, _BREAK), "")
 
 
@@ -51,9 +55,9 @@ def template(words: Column) -> Column:
     return F.split(F.regexp_replace(joined, rf"([{_MARKS}])[^ ]++", "$1"), " ")
 
 
-def windows(texts: DataFrame, key: str) -> DataFrame:
+def windows(texts: DataFrame, key: str, names: str = INNER_NAMES) -> DataFrame:
     """key, at (0-based), window (hash) for every WINDOW template words."""
-    rows = texts.select(key, template(marked_words(F.col("text"))).alias("words"))
+    rows = texts.select(key, template(marked_words(F.col("text"), names)).alias("words"))
     rows = rows.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
     step = 1
     while step < WINDOW:
@@ -68,6 +72,34 @@ def _joined_hashes(step: int) -> Column:
     return F.transform("h", lambda h, i: F.xxhash64(h, F.get(F.col("h"), i + step)))
 
 
+def _regions(matches: DataFrame, totals: DataFrame, min_coverage: float) -> DataFrame:
+    """doc_id, item_id, coverage, region (item_at, away, shift of each item window)
+    for the places of a document that hold enough of an item's windows.
+
+    ``matches`` has doc_id, item_id, item_at and at.  Words put in or left out move
+    what follows, so that shifts up to WINDOW apart count together.
+    """
+    enough = min_coverage * F.col("windows")
+    match = F.struct("item_at", (F.col("at") - F.col("item_at")).alias("shift"))
+    found = matches.groupBy("doc_id", "item_id").agg(F.collect_set(match).alias("found")).join(totals, "item_id")
+    found = found.filter(F.size(F.array_distinct("found.item_at")) >= enough)
+    lines = found.select("doc_id", "item_id", "windows", F.explode("found").alias("match"))
+    lines = lines.groupBy("doc_id", "item_id", "windows", F.col("match.shift").alias("shift")).agg(F.collect_list("match").alias("line"))
+    near = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(-WINDOW, WINDOW)
+    lines = lines.withColumn("near", F.flatten(F.collect_list("line").over(near)))
+    by_distance = F.transform(
+        "near", lambda m: F.struct(m["item_at"].alias("item_at"), F.abs(m["shift"] - F.col("shift")).alias("away"), m["shift"].alias("shift"))
+    )
+    lines = lines.withColumn("near", F.array_sort(by_distance))
+    # Each item window once, at the nearest shift.
+    nearest = F.filter("near", lambda m, i: (i == 0) | (F.get("near", i - 1)["item_at"] != m["item_at"]))
+    lines = lines.withColumn("near", nearest)
+    in_line = F.filter("near", lambda m: m["away"] == 0)
+    regions = lines.select("doc_id", "item_id", "windows", F.explode(F.array("near", in_line)).alias("region"))
+    regions = regions.filter(F.size("region") >= enough)
+    return regions.select("doc_id", "item_id", (F.size("region") / F.col("windows")).alias("coverage"), "region")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """doc_id, item_id, coverage for each benchmark item that a document holds.
 
@@ -77,55 +109,56 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     document or item count once.
     """
     items = benchmark.select("item_id", "text").distinct()
+    found = _by_template(docs, items, min_coverage, INNER_NAMES)
+    return found.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
+
+
+def _usable(items: DataFrame, names: str) -> DataFrame:
+    """item_id and at of the windows with few enough slots."""
     slots = F.size(F.filter("part", lambda w: w.rlike(f"^[{_MARKS}]")))
-    parts = items.select("item_id", template(marked_words(F.col("text"))).alias("words")).select(
+    parts = items.select("item_id", template(marked_words(F.col("text"), names)).alias("words")).select(
         "item_id",
         F.posexplode(
             F.transform("words", lambda w, i: F.slice(F.col("words"), i + 1, F.lit(WINDOW)))
         ).alias("at", "part"),
     )
-    literal = parts.filter(slots <= WINDOW - MIN_LITERALS).select("item_id", "at")
-    known = saved(windows(items, "item_id").join(literal, ["item_id", "at"]).distinct(), "item-windows")
+    return parts.filter(slots <= WINDOW - MIN_LITERALS).select("item_id", "at")
+
+
+def _by_template(docs: DataFrame, items: DataFrame, min_coverage: float, names: str) -> DataFrame:
+    """doc_id, item_id, coverage where templates are alike and slots filled alike."""
+    known = saved(windows(items, "item_id", names).join(_usable(items, names), ["item_id", "at"]).distinct(), "item-windows")
     totals = known.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
     lookup = known.select("item_id", F.col("at").alias("item_at"), "window")
-    # Windows in line: the same distance between the places in both texts.
-    runs = (
-        windows(docs, "doc_id")
-        .join(broadcast_if_small(lookup), "window")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.count_distinct("item_at").alias("found"), F.min("item_at").alias("first"), F.max("item_at").alias("last"))
-    )
-    enough = F.col("found") >= min_coverage * F.col("windows")
-    runs = saved(runs.join(totals, "item_id").filter(enough), "runs")
+    matches = windows(docs, "doc_id", names).join(broadcast_if_small(lookup), "window")
+    regions = saved(_regions(matches, totals, min_coverage), "regions")
     suspects = docs.select("doc_id", "text").join(
-        broadcast_if_small(runs.select("doc_id").distinct()), "doc_id", "left_semi"
+        broadcast_if_small(regions.select("doc_id").distinct()), "doc_id", "left_semi"
     )
     values = (
         suspects
-        .join(runs.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "first", "last", "found", "windows")).alias("runs")), "doc_id")
-        .select("doc_id", "runs", marked_words(F.col("text")).alias("words"))
+        .join(regions.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "coverage", "region")).alias("regions")), "doc_id")
+        .select("doc_id", "regions", marked_words(F.col("text"), names).alias("words"))
         .select(
             "doc_id",
             F.inline(
                 F.transform(
-                    "runs",
+                    "regions",
                     lambda r: F.struct(
                         r["item_id"].alias("item_id"),
-                        r["first"].alias("first"),
-                        (r["found"] / r["windows"]).alias("coverage"),
-                        F.slice("words", r["first"] + r["shift"] + 1, r["last"] - r["first"] + WINDOW).alias("doc_words"),
+                        r["coverage"].alias("coverage"),
+                        r["region"].alias("region"),
+                        F.flatten(
+                            F.transform(r["region"], lambda m: F.slice("words", m["item_at"] + m["shift"] + 1, F.lit(WINDOW)))
+                        ).alias("doc_words"),
                     ),
                 )
             ),
         )
     )
-    item_words = items.select("item_id", marked_words(F.col("text")).alias("item_words"))
-    return (
-        values.join(item_words, "item_id")
-        .filter(_consistent("doc_words", F.slice("item_words", F.col("first") + 1, F.size("doc_words"))))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("coverage").alias("coverage"))
-    )
+    item_words = items.select("item_id", marked_words(F.col("text"), names).alias("item_words"))
+    held = F.flatten(F.transform("region", lambda m: F.slice("item_words", m["item_at"] + 1, F.lit(WINDOW))))
+    return values.join(item_words, "item_id").filter(_consistent("doc_words", held)).select("doc_id", "item_id", "coverage")
 
 
 def _consistent(doc_words: str, item_words: Column) -> Column:

@@ -60,3 +60,10 @@ def test_shared_documents_hold_whole_items(spark, sf01):
     }
     got = {(r["doc_id"], r["item_id"]) for r in contamination.contaminated_documents(spark, sf01).collect()}
     assert holds and holds <= got
+
+
+def test_finds_items_with_a_word_more_or_less(found):
+    middle = ITEM.replace("to meet it", "slowly to meet it")
+    longer_name = OTHER.replace("the air", "the Paris air")
+    texts = [middle, ITEM.replace("to meet it", "to meet"), longer_name.replace("Paris", "New York")]
+    assert found(texts, items=((1, ITEM), (2, longer_name))) == [(0, 1), (1, 1), (2, 2)]
