@@ -34,6 +34,9 @@ _BREAK = rf"[^\p{{L}}\p{{M}}0-9{_MARKS}{_JOINT}]++"
 # A capital inside a sentence makes a name; after a full stop or at the start of a
 # line it is only a beginning.
 INNER_NAMES = r"\p{Lu}(?<=[\p{L},;] .)[\p{L}\p{M}]++"
+# Sentences also begin with names, so that texts are compared a second time with
+# every capitalised word as one.
+ALL_NAMES = rf"\p{{Lu}}(?<![\p{{L}}\p{{M}}{_MARKS}].)[\p{{L}}\p{{M}}]++"
 
 
 def marked_words(text: Column, names: str = INNER_NAMES) -> Column:
@@ -110,6 +113,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     """
     items = benchmark.select("item_id", "text").distinct()
     found = _by_template(docs, items, min_coverage, INNER_NAMES)
+    found = found.unionByName(_by_template(docs, items, min_coverage, ALL_NAMES))
     return found.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
 
 

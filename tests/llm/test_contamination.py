@@ -67,3 +67,8 @@ def test_finds_items_with_a_word_more_or_less(found):
     longer_name = OTHER.replace("the air", "the Paris air")
     texts = [middle, ITEM.replace("to meet it", "to meet"), longer_name.replace("Paris", "New York")]
     assert found(texts, items=((1, ITEM), (2, longer_name))) == [(0, 1), (1, 1), (2, 2)]
+
+
+def test_finds_other_names_at_the_start_of_sentences(found):
+    item = "Tom has 12 apples. Tom buys 5 more apples. Tom gives 3 to a friend. How many are left?"
+    assert found([item.replace("Tom", "Anna")], items=((1, item),)) == [(0, 1)]
