@@ -107,13 +107,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     """doc_id, item_id, coverage for each benchmark item that a document holds.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  coverage is
-    the share of the item's windows found, 1 at most.  Items of fewer than
-    WINDOW words, and null or empty texts, never match.  Repeated rows of a
-    document or item count once.
+    the share of the item's windows found, 1 at most.  Items that are short or
+    consist mostly of slots are found by their exact words.  Null and empty texts
+    never match.  Repeated rows of a document or item count once.
     """
     items = benchmark.select("item_id", "text").distinct()
     found = _by_template(docs, items, min_coverage, INNER_NAMES)
     found = found.unionByName(_by_template(docs, items, min_coverage, ALL_NAMES))
+    found = found.unionByName(_by_exact_words(docs, items, min_coverage))
     return found.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
 
 
@@ -165,6 +166,32 @@ def _by_template(docs: DataFrame, items: DataFrame, min_coverage: float, names:
     return values.join(item_words, "item_id").filter(_consistent("doc_words", held)).select("doc_id", "item_id", "coverage")
 
 
+def _exact_windows(texts: DataFrame, key: str, size: Column) -> DataFrame:
+    """key, at, size, window (hash) for every ``size`` words, whatever their case."""
+    plain = F.lower(F.regexp_replace("text", r"[.,](?<=[0-9].)(?=[0-9])", ""))
+    words = F.array_remove(F.split(plain, r"[^\p{L}\p{M}0-9]++"), "")
+    rows = texts.select("*", words.alias("words")).withColumn("size", size).filter(F.size("words") >= F.col("size"))
+    places = F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)
+    hashes = F.transform(places, lambda i: F.xxhash64(F.slice("words", i, F.col("size"))))
+    return rows.filter("size > 0").select(key, "size", F.posexplode(hashes).alias("at", "window"))
+
+
+def _by_exact_words(docs: DataFrame, items: DataFrame, min_coverage: float) -> DataFrame:
+    """doc_id, item_id, coverage for the items of which templates show less than half."""
+    usable = windows(items, "item_id").join(_usable(items, INNER_NAMES), ["item_id", "at"]).groupBy("item_id").agg(F.count_distinct("at").alias("usable"))
+    length = F.size(template(marked_words(F.col("text"))))
+    rest = items.join(usable, "item_id", "left").filter(F.coalesce("usable", F.lit(0)) * 2 < F.greatest(length - WINDOW + 1, F.lit(1)))
+    known = saved(_exact_windows(rest, "item_id", F.least(F.size("words"), F.lit(WINDOW))).distinct(), "exact-windows")
+    sizes = [r["size"] for r in known.select("size").distinct().collect()]
+    if not sizes:
+        return known.selectExpr("item_id as doc_id", "item_id", "1d as coverage")
+    totals = known.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
+    lookup = known.select("item_id", F.col("at").alias("item_at"), "size", "window")
+    each_size = F.explode(F.array(*[F.lit(n) for n in sorted(sizes)]))
+    matches = _exact_windows(docs.select("doc_id", "text"), "doc_id", each_size).join(broadcast_if_small(lookup), ["size", "window"])
+    return _regions(matches, totals, min_coverage).select("doc_id", "item_id", "coverage")
+
+
 def _consistent(doc_words: str, item_words: Column) -> Column:
     """Whether every slot value of the item meets one value in the document."""
     both = F.zip_with(item_words, doc_words, lambda i, d: F.struct(i.alias("item"), d.alias("doc")))

@@ -72,3 +72,9 @@ def test_finds_items_with_a_word_more_or_less(found):
 def test_finds_other_names_at_the_start_of_sentences(found):
     item = "Tom has 12 apples. Tom buys 5 more apples. Tom gives 3 to a friend. How many are left?"
     assert found([item.replace("Tom", "Anna")], items=((1, item),)) == [(0, 1)]
+
+
+def test_finds_copies_of_short_items_and_of_number_series(found):
+    series, short = "Continue: 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024", "What is 17 times 23?"
+    texts = [f"Before. {series} and after.", f"Question: {short} Answer: 391", "What is 18 times 23? 1, 2, 3, 4, 5, 6, 7, 8, 9, 10"]
+    assert found(texts, items=((1, series), (2, short))) == [(0, 1), (1, 2)]
