@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.html import page_parts
 from pressroom.functions.text import url_domain
-from pressroom.sources.tables import spread, successful_fetches
+from pressroom.sources.tables import each_once, spread, successful_fetches
 
 PICK_LAST_PAIR = "last_pair"
 PICK_LONGEST = "longest"
@@ -22,9 +22,9 @@ CATALOG_FIELD_LIMIT = 255
 
 
 def fetched_pages(pages: DataFrame) -> DataFrame:
-    """Successful fetches, in enough partitions for the scan.  Joins that leave
-    out pages belong between this and the scan."""
-    return spread(successful_fetches(pages))
+    """Successful fetches, each once, in enough partitions for the scan.  Joins
+    that leave out pages belong between this and the scan."""
+    return spread(successful_fetches(each_once(pages)))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -33,12 +33,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_fetched(fetched: DataFrame) -> DataFrame:
-    """``fetched`` pages with ``title`` and ``candidates`` added.
-
-    Repeated fetch rows are not removed here: the copies are identical, so
-    callers drop them after projecting to narrow columns, which keeps the
-    wide HTML out of the shuffle.
-    """
+    """``fetched`` pages with ``title`` and ``candidates`` added."""
     return fetched.withColumn("_parts", page_parts(F.col("html"))).select(
         *[c for c in fetched.columns],
         F.col("_parts.title").alias("title"),
@@ -93,16 +88,12 @@ def with_content(parsed: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
 
 
 def once_per_page(rows: DataFrame, key: str = "page_id") -> DataFrame:
-    """Drop the repeated copies an at-least-once writer left.
+    """Drop the copies of a page that a stream brings again.
 
-    Copies of a fetch are identical, so whole projected rows are compared:
-    a hash aggregate on narrow columns, combined map-side, with no sort of
-    the page text.  On a stream only the key is remembered in the state
-    store, so state grows with the number of pages, not their text.
+    Only the key is remembered in the state store, so state grows with the
+    number of pages, not their text.  A batch holds each page once already.
     """
-    if rows.isStreaming:
-        return rows.dropDuplicates([key])
-    return rows.distinct()
+    return rows.dropDuplicates([key]) if rows.isStreaming else rows
 
 
 def extract_title(pages: DataFrame) -> DataFrame:
@@ -192,7 +183,7 @@ def page_rejection() -> Column:
 
 
 def judged_articles(fetched: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
-    """Every page of ``fetched`` once: page_id, domain, url, title, content, and
+    """Every page of ``fetched``: page_id, domain, url, title, content, and
     the reason why it is no storable article, if so."""
     return once_per_page(
         with_content(parse_fetched(fetched), pick).select(
@@ -204,7 +195,7 @@ def judged_articles(fetched: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame
 def article_rejects(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
     """Every page_id that does not become a storable article, with the first
     reason: status, no_html, no_title, no_content, then the catalog limits."""
-    base = pages.select("page_id", "url", "status", "html")
+    base = each_once(pages.select("page_id", "url", "status", "html"))
     failed = base.filter(~F.col("status").between(200, 299) | F.col("html").isNull()).select(
         "page_id",
         "url",
@@ -212,12 +203,12 @@ def article_rejects(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:
         .otherwise(F.lit("no_html"))
         .alias("reason"),
     )
-    parsed = with_content(parse_pages(pages), pick).select(
+    parsed = with_content(parse_fetched(spread(successful_fetches(base))), pick).select(
         "page_id",
         "url",
         page_rejection().alias("reason"),
     )
-    return once_per_page(failed.unionByName(parsed.filter(F.col("reason").isNotNull())))
+    return failed.unionByName(parsed.filter(F.col("reason").isNotNull()))
 
 
 def content_rule_usage(pages: DataFrame, pick: str = PICK_LAST_PAIR) -> DataFrame:

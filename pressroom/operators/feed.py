@@ -32,20 +32,26 @@ def is_object(parsed: Column) -> Column:
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
-def parse_json(value: Column) -> Column:
-    """The text as a VARIANT; NULL unless it is exactly one JSON value.
+def with_json(rows: DataFrame, text: str, name: str = "_json") -> DataFrame:
+    """``rows`` with the JSON value of a text column as a VARIANT; NULL unless the
+    text is exactly one value.
 
-    The parser stops after the first value, so the text is read as the items of
-    an array: whatever follows the value then makes the array invalid or longer.
+    The parser stops after the first value, so the text is read as the first of
+    two items, the other being its own hash: whatever follows the value then ends
+    the array early or takes the second place.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    alone = F.variant_get(items, "$[1]", "variant").isNull()
-    return F.when(alone, F.variant_get(items, "$[0]", "variant"))
-
-
-def decode_columns(value: Column) -> dict[str, Column]:
-    """Columns ok, reason and the four record fields for a feed line."""
-    parsed = parse_json(value)
+    mark = F.xxhash64(text)
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    # The optimizer copies expressions into filters, but not those of a generator:
+    # each text is parsed once.
+    parsed = rows.select("*", F.explode(F.array(items)).alias(name))
+    whole = F.try_variant_get(F.col(name), "$[1]", "long") == mark
+    return parsed.withColumn(name, F.when(whole, F.variant_get(F.col(name), "$[0]", "variant")))
+
+
+def decoded(lines: DataFrame) -> DataFrame:
+    """``lines`` with ok, reason and the four record fields of column value."""
+    parsed = F.col("_json")
     content_type = _field_type(parsed, "content")
     reason = (
         F.when(parsed.isNull(), F.lit("not_json"))
@@ -53,17 +59,14 @@ def decode_columns(value: Column) -> dict[str, Column]:
         .when(content_type.isNull() | (content_type == "VOID"), F.lit("no_content"))
         .when(content_type != "STRING", F.lit("bad_content"))
     )
-    ok = reason.isNull()
-    out = {"ok": ok, "reason": reason}
-    for field in FEED_FIELDS:
-        out[field] = F.when(ok, json_string_field(parsed, field))
-    return out
+    judged = with_json(lines, "value").withColumn("reason", reason)
+    fields = [F.when(F.col("reason").isNull(), json_string_field(parsed, f)).alias(f) for f in FEED_FIELDS]
+    return judged.select(*lines.columns, F.col("reason").isNull().alias("ok"), "reason", *fields)
 
 
 def decode_feed(lines: DataFrame, keep=("file_name", "line_no")) -> DataFrame:
     """One row per line: ``keep`` columns, ok, reason, content, domain, url, title."""
-    cols = decode_columns(F.col("value"))
-    return lines.select(*keep, *[c.alias(n) for n, c in cols.items()])
+    return decoded(lines.select(*keep, "value")).drop("value")
 
 
 def feed_line(content: Column, domain: Column, url: Column, title: Column) -> Column:
@@ -98,8 +101,7 @@ def file_time(file_name: Column) -> Column:
 def feed_file_audit(lines: DataFrame) -> DataFrame:
     """Per feed file: arrival, named time, whole seconds of lag, and lines
     read, accepted and rejected."""
-    decoded = decode_feed(lines, keep=("file_name", "arrived_at"))
-    per_file = decoded.groupBy("file_name").agg(
+    per_file = decode_feed(lines, keep=("file_name", "arrived_at")).groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.count("*").alias("lines"),
         F.count(F.when(F.col("ok"), True)).alias("accepted"),
@@ -117,9 +119,9 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def usable_records(decoded: DataFrame) -> DataFrame:
+def usable_records(records: DataFrame) -> DataFrame:
     """Decoded lines that can become articles: ok with non-empty content."""
-    return decoded.filter(F.col("ok") & (F.col("content") != ""))
+    return records.filter(F.col("ok") & (F.col("content") != ""))
 
 
 def feed_catalog_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pressroom.operators.feed import decode_feed, feed_line, feed_records
 from pressroom.operators.json_articles import articles_from_json
 from pressroom.session import cut_lineage, scratch_dir
 from pressroom.sinks import store
-from pressroom.sources.tables import read_table
+from pressroom.sources.tables import first_places, read_table, spread, successful_fetches, with_places
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,10 @@ def crawl_articles(
     """The pages reached from the seeds in one hop, as articles with the reason why
     one can't be stored.  Pages whose exact url is in ``known`` are not scanned."""
     reached = L.crawl_links(seeds, listings, pages).select("page_id").distinct()
-    wanted = extract.fetched_pages(pages).join(reached, "page_id", "left_semi")
+    # Of the copies of a fetch, the first is read.
+    placed = with_places(pages)
+    chosen = first_places(placed.join(reached, "page_id", "left_semi").select("page_id", "_file", "_row"), "page_id")
+    wanted = spread(successful_fetches(placed)).join(chosen, ["page_id", "_file", "_row"], "left_semi")
     if known is not None:
         wanted = wanted.join(known.select("url"), "url", "left_anti")
     return extract.judged_articles(wanted)

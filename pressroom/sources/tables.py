@@ -8,10 +8,12 @@ pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom import schemas
+from pressroom.session import cut_lineage
 
 
 def table_path(base: str, name: str) -> str:
@@ -54,10 +56,49 @@ def successful_fetches(pages: DataFrame) -> DataFrame:
     return pages.filter(is_success(F.col("status")) & F.col("html").isNotNull())
 
 
-def scan_pages(pages: DataFrame) -> DataFrame:
-    """Fetched pages that can reach extraction, each fetch (page_id) once.
+# Places of surplus rows sent to every executor: some 200 bytes each.
+BROADCAST_PLACES = 1_000_000
+
+
+def with_places(rows: DataFrame) -> DataFrame | None:
+    """``rows`` with _file and _row, their place in the Parquet files they are
+    read from; None for rows of another origin."""
+    try:
+        return rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+
+
+def first_places(places: DataFrame, key: str) -> DataFrame:
+    """The first place of each ``key``: key, _file, _row."""
+    return places.groupBy(key).agg(F.min(F.struct("_file", "_row")).alias("_at")).select(key, "_at.*")
 
-    An at-least-once writer may store a fetch twice; the copies are identical
-    so any one is kept.
+
+def each_once(rows: DataFrame, key: str = "page_id") -> DataFrame:
+    """``rows`` without the surplus copies that an at-least-once writer left.
+
+    Copies are identical, so the first stays.  The others are found by their
+    place in the files, for which only ``key`` is read, and left out while the
+    table is scanned: page texts are neither compared nor shuffled, unless there
+    are more than BROADCAST_PLACES copies.  Rows that don't come from files are
+    compared whole.  A stream is returned as it is.
     """
-    return successful_fetches(pages).select("page_id", "url", "fetched_at", "html").distinct()
+    if rows.isStreaming:
+        return rows
+    placed = with_places(rows)
+    if placed is None:
+        return rows.distinct()
+    places = placed.select(key, "_file", "_row")
+    repeated = places.groupBy(key).count().filter("count > 1")
+    copies = places.join(repeated, key, "left_semi")
+    surplus = cut_lineage(copies.join(first_places(copies, key), [key, "_file", "_row"], "left_anti").drop(key))
+    found = surplus.count()
+    if not found:
+        return rows
+    surplus = F.broadcast(surplus) if found <= BROADCAST_PLACES else surplus
+    return placed.join(surplus, ["_file", "_row"], "left_anti").select(rows.columns)
+
+
+def scan_pages(pages: DataFrame) -> DataFrame:
+    """Fetched pages that can reach extraction, each fetch (page_id) once."""
+    return successful_fetches(each_once(pages)).select("page_id", "url", "fetched_at", "html")

@@ -27,11 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from pressroom.functions.text import tokens
 from pressroom.operators.extract import CATALOG_FIELD_LIMIT
-from pressroom.operators.feed import BATCH_SECONDS, batch_start, decode_columns
+from pressroom.operators.feed import BATCH_SECONDS, batch_start, decoded
 
 BATCH_COLUMN = "batch"
 INTERVAL_COLUMN = "interval"
@@ -66,33 +66,47 @@ def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int |
     return lines.select(*_arrival(), "value")
 
 
-def numbered_feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """As ``feed_stream``, with line_no counted from 1.
+def placed_feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """As ``feed_stream``, with split: the byte at which the part of the file begins
+    that one task reads."""
+    lines = _feed_reader(spark, max_files_per_trigger).option("lineSep", "\n").load(feed_dir)
+    return lines.select(*_arrival(), F.col("_metadata.file_block_start").alias("split"), "value")
 
-    Numbering needs a file's text in one row, so this suits feeds whose files
-    stay well below a gigabyte, as those published by ``sinks.store`` do.
-    """
-    files = _feed_reader(spark, max_files_per_trigger).option("wholetext", "true").load(feed_dir)
-    pieces = F.split(F.col("value"), "\n", -1)
-    # The empty piece after a final line break is not a line.
-    lines = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return files.select(*_arrival(), F.posexplode(lines).alias("_pos", "value")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "arrived_at", "batch_start", "value"
-    )
+
+def positioned(lines: DataFrame) -> DataFrame:
+    """A micro-batch's lines with position, which rises by one from line to line of
+    a split."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def decoded(lines: DataFrame) -> DataFrame:
-    cols = decode_columns(F.col("value"))
-    return lines.select("*", *[c.alias(n) for n, c in cols.items()])
+def numbered(lines: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``wanted`` ones (default: all) of a micro-batch's ``lines``, with line_no
+    counted from 1 in place of split and position.
+
+    Lines are counted in each split, then those of the file's earlier splits are
+    added, so a file need not be read by one task.  ``lines`` must be persisted:
+    both steps have to see the same splits.
+    """
+    splits = lines.groupBy("file_name", "split").agg(F.min("position").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    line_no = (F.col("position") - F.col("_first") + F.col("_before") + 1).cast("int")
+    rows = lines if wanted is None else wanted
+    # One row for each file part that a task reads.
+    return rows.join(F.broadcast(splits.drop("_lines")), ["file_name", "split"]).select(
+        *[c for c in rows.columns if c not in ("split", "position")], line_no.alias("line_no")
+    )
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", **options) -> None:
     """Write one micro-batch's rows below ``path``, replacing an earlier attempt
-    of the same batch.  Rows with a batch_start go to the folder of their interval."""
+    of the same batch.  Rows with a batch_start go to the folder of their interval,
+    in files whose number follows from their size."""
     parts = [BATCH_COLUMN]
     if "batch_start" in df.columns:
         parts = [INTERVAL_COLUMN, BATCH_COLUMN]
         df = df.withColumn(INTERVAL_COLUMN, F.unix_seconds("batch_start")).drop("batch_start")
+        df = df.hint("rebalance", INTERVAL_COLUMN)
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -130,7 +144,7 @@ def run_on_decoded(
     however many tables it writes."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = decoded(batch).persist()
+        rows = decoded(positioned(batch) if "split" in batch.columns else batch).persist()
         try:
             handler(rows, batch_id)
         finally:
@@ -205,10 +219,10 @@ def read_batch_word_counts(spark: SparkSession, out: str) -> DataFrame:
 def stream_rejects(spark, feed_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
     """Quarantine undecodable or content-less lines with their line numbers."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_rejects(decoded(batch)), out, batch_id)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        write_batch(batch_rejects(numbered(lines, lines.filter("NOT ok"))), out, batch_id)
 
-    return run_per_batch(numbered_feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
+    return run_on_decoded(placed_feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -278,10 +292,10 @@ def stream_to_catalog(spark, feed_dir, out, rejects, checkpoint, trigger=None, m
 
 
 def preview(lines: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` good records of each interval among numbered ``lines``, by
-    file name and line: batch_start, pos, records (all good ones), and the record."""
-    good = decoded(lines).filter("ok")
-    order = Window.partitionBy("batch_start").orderBy("file_name", "line_no")
+    """The first ``n`` good records of each interval among decoded ``lines``, by
+    file name and place: batch_start, pos, records (all good ones), and the record."""
+    good = lines.filter("ok")
+    order = Window.partitionBy("batch_start").orderBy("file_name", "split", "position")
     first = good.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= n)
     records = good.groupBy("batch_start").agg(F.count("*").alias("records"))
     return first.join(records, "batch_start").select(
@@ -301,10 +315,10 @@ def stream_preview(
     """Show the first ``n`` good records of each micro-batch; nothing is stored.
     ``show`` takes the records and the batch id."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        show(preview(batch, n), batch_id)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        show(preview(lines, n), batch_id)
 
-    return run_per_batch(numbered_feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
+    return run_on_decoded(placed_feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
 
 
 def stream_running_word_count(spark, feed_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
@@ -331,19 +345,10 @@ def read_running_word_count(spark: SparkSession, out: str) -> DataFrame:
     return updates.groupBy("word").agg(latest.alias("_w")).select("word", "_w.total", "_w.last_batch")
 
 
-FIRST_SEEN = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("batch_start", T.TimestampType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("domain", T.StringType()),
-        T.StructField("title", T.StringType()),
-    ]
-)
-
-
-SIGHTING_ORDER = ["url", "batch_start", "file_name", "line_no"]
+SIGHTING = "url string, batch_start timestamp, file_name string"
+SIGHTING_ORDER = ["batch_start", "file_name"]
+USABLE = "ok AND content <> '' AND url <> ''"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _first_in_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -352,36 +357,73 @@ def _first_in_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield chunk.sort_values(SIGHTING_ORDER).drop_duplicates("url")
 
 
-def _first_sighting(key, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    first = None
-    for rows in groups:
-        first = pd.concat([first, rows]).sort_values(SIGHTING_ORDER).head(1)
-    state.update((True,))
-    yield first[FIRST_SEEN.fieldNames()]
+class FirstSighting(StatefulProcessor):
+    """Passes the first row of each url, unless the url is in the state already."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.seen.update((True,))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        if self.seen.exists():
+            return
+        first = None
+        for some in rows:
+            first = pd.concat([first, some]).sort_values(SIGHTING_ORDER).head(1)
+        self.seen.update((True,))
+        yield first
+
+    def close(self) -> None:
+        pass
+
+
+def lines_of(files: DataFrame) -> DataFrame:
+    """The decoded lines of the feed files in column file_name, with their places."""
+    paths = [r["file_name"] for r in files.select("file_name").distinct().toLocalIterator()]
+    lines = files.sparkSession.read.option("lineSep", "\n").text(paths)
+    place = [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split")]
+    return decoded(positioned(lines.select(*place, "value")))
+
+
+def first_records(passed: DataFrame, lines: DataFrame) -> DataFrame:
+    """line_no, domain and title of the first usable record of each ``passed`` url in
+    its file, from the persisted ``lines`` of these files."""
+    usable = lines.filter(USABLE).join(passed, ["file_name", "url"])
+    record = F.struct("line_no", "domain", "title")
+    first = numbered(lines, usable).groupBy("url", "batch_start", "file_name").agg(F.min(record).alias("_first"))
+    return first.select("url", "batch_start", "file_name", "_first.*")
 
 
 def stream_new_articles(spark, feed_dir, known_urls: DataFrame, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Pass each url the first time it is ever seen (and never when
-    ``known_urls`` holds it); the set of seen urls lives in the state store,
-    so restarts never pass a url twice."""
-    lines = decoded(numbered_feed_stream(spark, feed_dir, max_files_per_trigger))
-    sightings = lines.filter("ok AND content <> '' AND url <> ''").select(FIRST_SEEN.fieldNames())
+    """Pass each url the first time it is ever seen, and never when ``known_urls``
+    holds it.
+
+    All urls seen lie in the state store, which starts out with the known ones: a
+    micro-batch doesn't read them again, and a restart passes no url twice.
+    """
+    # This kind of state needs a store other than the default one.
+    own = spark.newSession()
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    lines = decoded(feed_stream(own, feed_dir, max_files_per_trigger))
+    sightings = lines.filter(USABLE).select(*T.StructType.fromDDL(SIGHTING).fieldNames())
     passed = (
-        sightings.mapInPandas(_first_in_each_chunk, FIRST_SEEN)
+        sightings.mapInPandas(_first_in_each_chunk, SIGHTING)
         .groupBy("url")
-        .applyInPandasWithState(_first_sighting, FIRST_SEEN, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+        .transformWithStateInPandas(
+            FirstSighting(), SIGHTING, "append", "none", known_urls.select("url").distinct().groupBy("url")
+        )
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.persist()
-        try:
-            # Only the known urls that this batch names take part in the second join.
-            known = known_urls.select("url").join(fresh.select("url"), "url", "left_semi")
-            write_batch(fresh.join(known, "url", "left_anti"), out, batch_id)
-        finally:
-            fresh.unpersist()
+        if not fresh.isEmpty():
+            # The state keeps urls only; the few files that brought new ones are read again.
+            lines = lines_of(fresh).persist()
+            write_batch(first_records(fresh, lines), out, batch_id)
+            lines.unpersist()
+        fresh.unpersist()
 
     return run_per_batch(passed, handle, checkpoint, trigger)
 
@@ -389,7 +431,7 @@ def stream_new_articles(spark, feed_dir, known_urls: DataFrame, out, checkpoint,
 def read_new_articles(spark: SparkSession, out: str) -> DataFrame:
     """First sightings written by ``stream_new_articles``."""
     rows = read_batches(spark, out, "url string, file_name string, line_no int, domain string, title string")
-    return rows.select(FIRST_SEEN.fieldNames())
+    return rows.select("url", "batch_start", "file_name", "line_no", "domain", "title")
 
 
 def stream_extract_articles(spark, pages_dir, out, checkpoint, trigger=None, max_files_per_trigger=None) -> StreamingQuery:

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pressroom.operators.feed import batch_start, decode_feed, feed_line, file_time
+from pressroom.plans import catalog
 
 
 def decode(spark, values):
@@ -70,6 +71,14 @@ def test_the_last_of_repeated_keys_counts(spark):
 
 
 def test_text_after_the_record_is_not_json(spark):
-    lines = ['{"content": "x"} junk', '{"content": "x"}, {"content": "y"}', '{"content": "x"} ', "", "]["]
-    rows = spark.createDataFrame([(v,) for v in lines], "value string")
-    assert [r["reason"] for r in decode_feed(rows, keep=()).collect()] == ["not_json", "not_json", None, "not_json", "not_json"]
+    good = '{"content": "x"}'
+    rest = [" junk", ', {"content": "y"}', "]", "] junk", "],[", ",", ", 5", "}", "\x00"]
+    rows = spark.createDataFrame([(good + r,) for r in rest] + [("",), ("][",), (None,)], "value string")
+    assert {r["reason"] for r in decode_feed(rows, keep=()).collect()} == {"not_json"}
+    assert decode(spark, [good + " \t", f" {good}"]) == [(True, None, "x", None)] * 2
+
+
+def test_each_line_is_parsed_once(spark, sf01):
+    for job in (catalog.decode_feed, catalog.feed_word_count, catalog.articles_from_json):
+        plan = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parse_json") + plan.count("parseJson") == 1, plan

@@ -19,7 +19,7 @@ def test_flagship_scans_each_page_once(spark):
     text = plan(articles.page_word_count(spark, base()))
     assert text.count("ArrowEvalPython") == 1
     assert "PushedFilters: [IsNotNull(status), GreaterThanOrEqual(status,200), LessThanOrEqual(status,299), IsNotNull(html)]" in text
-    assert re.search(r"ReadSchema: struct<page_id:bigint,url:string,status:int,html:string>", text)
+    assert re.search(r"ReadSchema: struct<url:string,status:int,html:string[,>]", text)
 
 
 def test_url_jobs_read_only_the_url_column(spark):
