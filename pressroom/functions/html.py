@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import pressroom
-from pressroom.functions.htmlscan import scan
+from pressroom.functions.htmlscan import scan, visible_text
 
 # Ship the package's code with each UDF so executors need not have it installed.
 cloudpickle.register_pickle_by_value(pressroom)
@@ -82,3 +82,17 @@ def story_links(html: Column, row_class: str = "athing") -> Column:
     ``row_class``."""
     udf = F.pandas_udf(_story_links(row_class), T.ArrayType(T.StringType()))
     return udf.asNondeterministic()(html)
+
+
+def _visible_texts(elements: pd.Series) -> pd.Series:
+    return elements.map(visible_text, na_action="ignore")
+
+
+_visible_texts_udf = F.pandas_udf(_visible_texts, T.StringType()).asNondeterministic()
+
+
+def text_words(element: Column) -> Column:
+    """``array<string>`` of the words of an element's visible text, in order: its
+    longest runs of letters, marks and numbers, lower-cased."""
+    runs = F.regexp_extract_all(_visible_texts_udf(element), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
+    return F.transform(runs, F.lower)

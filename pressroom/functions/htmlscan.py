@@ -290,6 +290,40 @@ def scan(page: str, want_content: bool = True, link_row_class: str | None = None
     return title, candidates, links
 
 
+def visible_text(element: str) -> str:
+    """The text of an element without tags, comments and the insides of scripts
+    and styles, which leave a line break; character references are decoded."""
+    pieces = []
+    i = 0
+    while i < len(element):
+        m = _TOKEN.search(element, i)
+        if m is None:
+            pieces.append(_html.unescape(element[i:]))
+            break
+        pieces.append(_html.unescape(element[i : m.start()]))
+        i = m.end()
+        if m.group(2) is None:
+            continue
+        tag = m.group(2).lower()
+        i = _read_tag(element, i)[1]
+        if i < 0:
+            break
+        if m.group(1):
+            continue
+        if tag == "plaintext":
+            pieces.append(element[i:])
+            break
+        if tag in RAW_TEXT:
+            close = _RAW_END[tag].search(element, i)
+            text = element[i : close.start() if close else len(element)]
+            i = close.start() if close else len(element)
+            if tag in ("title", "textarea"):
+                pieces.append(_html.unescape(text))
+            elif tag not in ("script", "style"):
+                pieces.append(text)
+    return "\n".join(pieces)
+
+
 def _implied_ends(stack: _OpenElements, tag: str, at: int) -> None:
     """Close the elements that the start tag ``tag`` ends without an end tag."""
     if tag in CLOSES_P:

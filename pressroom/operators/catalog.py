@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.functions.text import body_key
+from pressroom.functions.text import body_key, clean_content
+from pressroom.operators.feed import decode_feed, usable_records
+from pressroom.session import cut_lineage
 
 CATALOG_COLUMNS = ("domain", "url", "title", "date_published", "date_stored", "body_key")
 
@@ -100,3 +102,29 @@ def first_per_url(articles: DataFrame) -> DataFrame:
     return articles.groupBy("url").agg(first.alias("_a")).select(
         "url", "_a.page_id", "_a.domain", "_a.title"
     )
+
+
+def body_repairs(catalog: DataFrame, bodies: DataFrame, lines: DataFrame) -> DataFrame:
+    """body_key, state, body and written_at for every key of the catalog.
+
+    A body that is stored is kept as it is.  A missing one is rebuilt from the
+    latest usable feed record with the url of one of the key's catalog rows
+    (``lines`` are feed lines; ties go to the larger file name, then the larger
+    line number).  Without such a record it is lost.
+    """
+    keys = catalog.select("body_key").distinct()
+    kept = keys.join(bodies, "body_key").select("body_key", F.lit("kept").alias("state"), "body", "written_at")
+    gone = cut_lineage(catalog.join(bodies, "body_key", "left_anti").select("body_key", "url").distinct())
+    records = usable_records(decode_feed(lines, keep=("file_name", "line_no", "arrived_at"))).join(gone, "url")
+    latest = F.max_by("content", F.struct("arrived_at", "file_name", "line_no"))
+    rebuilt = records.groupBy("body_key").agg(latest.alias("content"))
+    others = gone.select("body_key").distinct().join(rebuilt, "body_key", "left")
+    found = F.col("content").isNotNull()
+    return kept.unionByName(
+        others.select(
+            "body_key",
+            F.when(found, F.lit("rebuilt")).otherwise(F.lit("lost")).alias("state"),
+            clean_content(F.col("content")).alias("body"),
+            F.when(found, F.current_timestamp()).alias("written_at"),
+        )
+    )

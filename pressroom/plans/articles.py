@@ -13,7 +13,8 @@ from pressroom.functions.text import clean_content as clean
 from pressroom.functions.text import escape_markup as escape
 from pressroom.functions.text import url_domain as domain_of
 from pressroom.functions.text import url_key, url_slug as slug_of
-from pressroom.operators import extract, sketches, words
+from pressroom.operators import extract, keywords, sketches, stories, words
+from pressroom.operators.catalog import utc_day
 from pressroom.session import cut_lineage
 from pressroom.sources.tables import read_table, scan_pages as scan, successful_fetches
 
@@ -251,6 +252,24 @@ def approx_token_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_token_quantiles(lengths)
 
 
+def story_clusters(spark: SparkSession, base: str, threshold: float = sketches.SIMILARITY_THRESHOLD) -> DataFrame:
+    """The story of each article: syndicated, re-fetched and lightly edited copies
+    count as one, also where only a chain of them leads from one to the other."""
+    return stories.story_clusters(articles(spark, base).select("page_id", "content"), threshold)
+
+
+def article_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The words of each article's visible text that set it apart from the others."""
+    return keywords.article_keywords(articles(spark, base).select("page_id", "content"), k)
+
+
+def trending_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """For each day, the words whose share of articles rose most against the week
+    before."""
+    dated = articles(spark, base, keep=("page_id", "fetched_at"))
+    return keywords.trending_words(dated.select("page_id", utc_day(F.col("fetched_at")).alias("day"), "content"), k)
+
+
 def near_duplicate_articles(spark: SparkSession, base: str) -> DataFrame:
     return sketches.near_duplicate_articles(articles(spark, base).select("page_id", "content"))
 
