@@ -19,6 +19,9 @@ WINDOW = 8  # a power of two
 MIN_COVERAGE = 0.5
 # Words in a window that must not be placeholders.
 MIN_LITERALS = 4
+# Words that an item needs at least: shorter ones, such as a bare answer, stand in
+# texts that have nothing to do with the benchmark.
+MIN_ITEM_WORDS = 5
 
 UNITS = (
     "mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|l|s|sec|min|h|hr|hrs|ms|hz|khz|mhz|ghz|w|kw|mw|v|a|j|kj|cal|kcal|"
@@ -108,7 +111,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  coverage is
     the share of the item's windows found, 1 at most.  Items that are short or
-    consist mostly of slots are found by their exact words.  Null and empty texts
+    consist mostly of slots are found by their exact words, those of fewer than
+    MIN_ITEM_WORDS words not at all.  Null and empty texts
     never match.  Repeated rows of a document or item count once.
     """
     items = benchmark.select("item_id", "text").distinct()
@@ -181,7 +185,8 @@ def _by_exact_words(docs: DataFrame, items: DataFrame, min_coverage: float) -> D
     usable = windows(items, "item_id").join(_usable(items, INNER_NAMES), ["item_id", "at"]).groupBy("item_id").agg(F.count_distinct("at").alias("usable"))
     length = F.size(template(marked_words(F.col("text"))))
     rest = items.join(usable, "item_id", "left").filter(F.coalesce("usable", F.lit(0)) * 2 < F.greatest(length - WINDOW + 1, F.lit(1)))
-    known = saved(_exact_windows(rest, "item_id", F.least(F.size("words"), F.lit(WINDOW))).distinct(), "exact-windows")
+    size = F.when(F.size("words") >= MIN_ITEM_WORDS, F.least(F.size("words"), F.lit(WINDOW)))
+    known = saved(_exact_windows(rest, "item_id", size).distinct(), "exact-windows")
     sizes = [r["size"] for r in known.select("size").distinct().collect()]
     if not sizes:
         return known.selectExpr("item_id as doc_id", "item_id", "1d as coverage")

@@ -12,7 +12,6 @@ with a single matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -36,8 +35,6 @@ SCORED_AT_ONCE = 128
 PIECE = 1 << 20
 HELD_OUT_FOLD = 2
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -95,7 +92,7 @@ def predict(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str
     """Each text's language and the regression's score for it, cut to 0..1."""
     texts = list(texts)
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    known = [i for i, x in enumerate(texts) if x and _LETTER.search(x)] if model.languages else []
+    known = [i for i, x in enumerate(texts) if x and any(map(str.isalpha, x))] if model.languages else []
     for start in range(0, len(known), SCORED_AT_ONCE):
         part = known[start : start + SCORED_AT_ONCE]
         sets = np.stack([presence(texts[i]) for i in part]).astype(np.float32)

@@ -78,3 +78,9 @@ def test_finds_copies_of_short_items_and_of_number_series(found):
     series, short = "Continue: 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024", "What is 17 times 23?"
     texts = [f"Before. {series} and after.", f"Question: {short} Answer: 391", "What is 18 times 23? 1, 2, 3, 4, 5, 6, 7, 8, 9, 10"]
     assert found(texts, items=((1, series), (2, short))) == [(0, 1), (1, 2)]
+
+
+def test_bare_answers_mark_no_document(found):
+    items = ((1, "Yes"), (2, "Paris"), (3, "In the year 1789."), (4, "What is 17 times 23?"))
+    texts = ["Yes, we were in Paris in the year 1789.", "Paris", "yes", "So: what is 17 times 23? 391"]
+    assert found(texts, items=items) == [(3, 4)]

@@ -16,8 +16,8 @@ def test_folded_weights_equal_the_kernel_expansion():
     texts = ["the cat and the dog", "der Hund und die Katze", "the dogs", "die Hunde"] * 3
     sets = np.stack([language.presence(t) for t in texts])
     model = language.fit(sets, ["en", "de", "en", "de"] * 3)
-    names, scores = language.predict(model, ["the dog and cat", "die Katze und Hund", None, " 12,5 ", ""])
-    assert names == ["en", "de", "und", "und", "und"]
+    names, scores = language.predict(model, ["the dog and cat", "die Katze und Hund", None, " 12,5 ", "", "½ ²", "Ⅷ ٣"])
+    assert names == ["en", "de"] + ["und"] * 5
     assert (scores[:2] > 0.5).all() and (scores[2:] == 0).all()
 
 
