@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.llm.components import components
+from pressroom.llm.exact_copies import marked_rows, marked_texts
 from pressroom.llm.storage import broadcast_if_small, saved, table
 
 SHINGLE_WORDS = 5
@@ -49,7 +50,7 @@ UNITS_AT_ONCE = 20_000
 _SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_UNIT = "doc_id long, place int, start int, end int, first_word int, end_word int, node long, text string, bands array<long>"
+_UNIT = "doc_id long, place int, start int, end int, first_word int, end_word int, node long, bands array<long>"
 
 
 def runs(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -86,24 +87,22 @@ def shingles(text: str) -> list[int]:
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        held, texts = [], []
+        held, count = [], 0
         for doc_id, text in zip(docs["doc_id"], docs["text"]):
             if text and not text.isspace():
-                numbers = _units(doc_id, text)
-                held.append(numbers)
-                texts += [text[start:end] for start, end in numbers[:, 2:4].tolist()]
-            if len(texts) > UNITS_AT_ONCE:
-                yield _frame(held, texts)
-                held, texts = [], []
-        if texts:
-            yield _frame(held, texts)
+                held.append(_units(doc_id, text))
+                count += len(held[-1])
+            if count > UNITS_AT_ONCE:
+                yield _frame(held)
+                held, count = [], 0
+        if held:
+            yield _frame(held)
 
 
-def _frame(held: list[np.ndarray], texts: list[str]) -> pd.DataFrame:
+def _frame(held: list[np.ndarray]) -> pd.DataFrame:
     numbers = np.concatenate(held)
     names = ["doc_id", "place", "start", "end", "first_word", "end_word", "node"]
-    frame = pd.DataFrame(numbers[:, : len(names)], columns=names)
-    return frame.assign(text=texts, bands=list(numbers[:, len(names) :]))
+    return pd.DataFrame(numbers[:, : len(names)], columns=names).assign(bands=list(numbers[:, len(names) :]))
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -200,8 +199,24 @@ def _trees(group: list[tuple[int, frozenset[int]]]) -> list[tuple[int, int]]:
     return edges
 
 
-def similar_paragraphs(units: DataFrame) -> DataFrame:
-    """Links a, b between nodes (hashes of different paragraphs)."""
+def met_paragraphs(units: DataFrame) -> DataFrame:
+    """The paragraphs that share a band with another one, copies included.
+
+    Most share none.  They are found as exact copies of texts are: partitions
+    exchange compressed hashes, here of the bands, and get bitmaps back.
+    """
+    units = saved(units.withColumn("row", F.monotonically_increasing_id()), "paragraphs")
+    bands = units.select(F.col("row").alias("unit"), F.explode("bands").alias("hash"))
+    bands = saved(bands.sortWithinPartitions("hash").withColumn("row", F.monotonically_increasing_id()), "bands")
+    shared = marked_texts(bands, marked_rows(bands))
+    bit = F.expr("shiftleft(1L, cast(unit % 64 as int))")
+    marks = shared.groupBy(F.shiftright("unit", 6).alias("word")).agg(F.bit_or(bit).alias("marks"))
+    return saved(marked_texts(units, saved(marks, "met")).drop("row"), "met-paragraphs")
+
+
+def similar_paragraphs(units: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links a, b between nodes (hashes of different paragraphs), whose texts are
+    read from ``docs``."""
     # Copies of a paragraph are counted out before its band's rows meet in a task.
     bands = units.select(F.explode("bands").alias("band"), "node").distinct()
     dealt = bands.repartition("band").sortWithinPartitions("band", "node")
@@ -213,9 +228,13 @@ def similar_paragraphs(units: DataFrame) -> DataFrame:
         "band", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other")
     )
     pairs = pairs.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
-    wanted = saved(met.select("node").distinct(), "nodes")
-    texts = units.select("node", "text").join(broadcast_if_small(wanted), "node", "left_semi")
-    compared = pairs.join(texts.groupBy("node").agg(F.min("text").alias("text")), "node")
+    wanted = met.select("node").distinct()
+    one = F.min(F.struct("doc_id", "start", "end")).alias("at")
+    places = saved(units.join(wanted, "node", "left_semi").groupBy("node").agg(one).select("node", "at.*"), "places")
+    part = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
+    # A row that repeats a doc_id gives its text again.
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(places), "doc_id").select("node", part)
+    compared = pairs.join(saved(texts.groupBy("node").agg(F.min("text").alias("text")), "texts"), "node")
     order = ["band", "i", "j"]
     grouped = compared.select(*order, "node", "text").repartition(*order).sortWithinPartitions(*order)
     return grouped.mapInPandas(_similar, "a long, b long")
@@ -358,9 +377,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Null and empty texts hold no passage, and rows that repeat a doc_id are one
     document.
     """
-    parts = docs.select("doc_id", "text").mapInPandas(_cut, _UNIT)
-    units = saved(parts, "paragraphs")
-    groups = broadcast_if_small(saved(components(similar_paragraphs(units)), "groups"))
+    units = met_paragraphs(docs.select("doc_id", "text").mapInPandas(_cut, _UNIT))
+    groups = broadcast_if_small(saved(components(similar_paragraphs(units, docs)), "groups"))
     places = units.select("doc_id", "place", "start", "end", "first_word", "end_word", "node").join(groups, "node", "left")
     places = places.withColumn("component", F.coalesce("component", "node")).drop("node")
     shared = places.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))

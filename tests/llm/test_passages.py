@@ -40,11 +40,12 @@ def test_blocks_join_what_one_group_joins(spark, monkeypatch):
     base = prose(rnd, 60).split()
     texts = {i: " ".join("x" if k == i % 60 else w for k, w in enumerate(base)) for i in range(60)}
     monkeypatch.setattr(passages, "cuts", lambda hashes: np.array([0, len(hashes)]))
-    units = pd.concat(passages._cut(iter([pd.DataFrame({"doc_id": list(texts), "text": [t.replace(".", "") for t in texts.values()]})])))
-    df = spark.createDataFrame([(int(r.node), r.text, [int(b) for b in r.bands]) for r in units.itertuples()], "node long, text string, bands array<long>")
-    whole = passages.components(passages.similar_paragraphs(df)).collect()
+    docs = spark.createDataFrame([(i, t.replace(".", "")) for i, t in texts.items()], "doc_id long, text string")
+    units = pd.concat(passages._cut(iter([docs.toPandas()])))
+    df = spark.createDataFrame([[[int(b) for b in x] if isinstance(x, np.ndarray) else int(x) for x in r] for r in units.itertuples(index=False)], passages._UNIT)
+    whole = passages.components(passages.similar_paragraphs(df, docs)).collect()
     monkeypatch.setattr(passages, "BLOCK", 7)
-    split = passages.components(passages.similar_paragraphs(df)).collect()
+    split = passages.components(passages.similar_paragraphs(df, docs)).collect()
     assert sorted(whole) == sorted(split) and len({r["component"] for r in whole}) == 1
 
 
