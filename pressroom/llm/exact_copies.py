@@ -25,7 +25,7 @@ SPARE_BITS = 8
 OWNER_HASHES = 1 << 22
 OWNERS = 64
 
-_MESSAGES = "owner long, first_row long, count int, gap_bits int, codes binary, word long, marks long"
+_MESSAGES = "owner long, first_row long, count int, first_ones binary, gap_bits int, codes binary, word long, marks long"
 _WORDS = "word long, marks long"
 _SIGN = np.uint64(1 << 63)
 
@@ -57,8 +57,11 @@ def marked_rows(texts: DataFrame, owner_hashes: int = OWNER_HASHES) -> DataFrame
 
 
 def _send(hash_bits: int, owner_bits: int):
-    """Messages to owners, each on consecutive rows of ascending hashes, and marks
-    for rows whose copy is in the same batch: an owner hears of those once."""
+    """Messages to owners, each on consecutive rows of ascending hashes.
+
+    Of rows with one hash only the first is told, whose places are a bitmap of the
+    message (first_ones); the sender marks such rows itself.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -69,13 +72,20 @@ def _send(hash_bits: int, owner_bits: int):
             goes_on = np.r_[False, rows[1:] == rows[:-1] + 1]
             again = goes_on & np.r_[False, hashes[1:] == hashes[:-1]]
             yield _words(rows[again | np.r_[again[1:], False]])
-            rows, hashes = rows[~again], hashes[~again]
             owners = (hashes >> np.uint64(hash_bits - owner_bits)).astype(np.int64)
-            starts = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1] + 1) | (owners[1:] != owners[:-1])])
+            starts = np.flatnonzero(~goes_on | np.r_[True, owners[1:] != owners[:-1]])
             ends = np.r_[starts[1:], len(rows)]
-            gap_bits, codes = zip(*[golomb.encode(hashes[s:e]) for s, e in zip(starts, ends)])
+            told = [(~again[s:e], hashes[s:e]) for s, e in zip(starts, ends)]
+            gap_bits, codes = zip(*[golomb.encode(values[first]) for first, values in told])
             yield pd.DataFrame(
-                {"owner": owners[starts], "first_row": rows[starts], "count": ends - starts, "gap_bits": gap_bits, "codes": codes}
+                {
+                    "owner": owners[starts],
+                    "first_row": rows[starts],
+                    "count": ends - starts,
+                    "first_ones": [np.packbits(first).tobytes() for first, _ in told],
+                    "gap_bits": gap_bits,
+                    "codes": codes,
+                }
             ).assign(word=None, marks=None)
 
     return run
@@ -87,18 +97,18 @@ def _words(rows: np.ndarray) -> pd.DataFrame:
     bits = np.uint64(1) << (rows & 63).astype(np.uint64)
     marks = np.bitwise_or.reduceat(bits, starts).view(np.int64) if len(rows) else rows
     return pd.DataFrame({"word": words, "marks": marks}).assign(
-        owner=None, first_row=None, count=None, gap_bits=None, codes=None
+        owner=None, first_row=None, count=None, first_ones=None, gap_bits=None, codes=None
     )
 
 
 def _answer(messages: pd.DataFrame) -> pd.DataFrame:
     """Marks the rows whose hash is in more than one message to this owner."""
-    hashes = np.concatenate(
-        [golomb.decode(*m) for m in zip(messages["count"], messages["gap_bits"], messages["codes"])]
-    )
-    counts = messages["count"].to_numpy()
-    starts = np.repeat(messages["first_row"].to_numpy() - np.cumsum(counts) + counts, counts)
-    rows = starts + np.arange(len(hashes))
+    rows, hashes = [], []
+    for m in messages.itertuples(index=False):
+        told = np.flatnonzero(np.unpackbits(np.frombuffer(m.first_ones, dtype=np.uint8), count=m.count))
+        rows.append(m.first_row + told)
+        hashes.append(golomb.decode(len(told), m.gap_bits, m.codes))
+    rows, hashes = np.concatenate(rows), np.concatenate(hashes)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     return _words(np.sort(rows[order[np.r_[same, False] | np.r_[False, same]]]))[["word", "marks"]]

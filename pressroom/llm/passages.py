@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pressroom.llm.components import components
 from pressroom.llm.exact_copies import marked_rows, marked_texts
-from pressroom.llm.storage import broadcast_if_small, saved, table
+from pressroom.llm.storage import broadcast_if_small, kept_for_now, saved, table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -205,13 +205,15 @@ def met_paragraphs(units: DataFrame) -> DataFrame:
     Most share none.  They are found as exact copies of texts are: partitions
     exchange compressed hashes, here of the bands, and get bitmaps back.
     """
-    units = saved(units.withColumn("row", F.monotonically_increasing_id()), "paragraphs")
-    bands = units.select(F.col("row").alias("unit"), F.explode("bands").alias("hash"))
-    bands = saved(bands.sortWithinPartitions("hash").withColumn("row", F.monotonically_increasing_id()), "bands")
-    shared = marked_texts(bands, marked_rows(bands))
     bit = F.expr("shiftleft(1L, cast(unit % 64 as int))")
-    marks = shared.groupBy(F.shiftright("unit", 6).alias("word")).agg(F.bit_or(bit).alias("marks"))
-    return saved(marked_texts(units, saved(marks, "met")).drop("row"), "met-paragraphs")
+    with kept_for_now(units.withColumn("row", F.monotonically_increasing_id()), "paragraphs") as units:
+        bands = units.select(F.col("row").alias("unit"), F.explode("bands").alias("hash"))
+        bands = bands.sortWithinPartitions("hash").withColumn("row", F.monotonically_increasing_id())
+        with kept_for_now(bands, "bands") as bands:
+            shared = marked_texts(bands, marked_rows(bands))
+            marks = shared.groupBy(F.shiftright("unit", 6).alias("word")).agg(F.bit_or(bit).alias("marks"))
+            marks = saved(marks, "met")
+        return saved(marked_texts(units, marks).drop("row"), "met-paragraphs")
 
 
 def similar_paragraphs(units: DataFrame, docs: DataFrame) -> DataFrame:
