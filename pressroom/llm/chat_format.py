@@ -35,12 +35,20 @@ class Turn:
     role: str | None = None
 
 
+# Fields that say something about a record or turn and are no part of the talk.
+METADATA = frozenset("id uuid meta metadata source url lang language tags category score model created_at timestamp".split())
+
 LAYOUTS = {
     "message": (Turn(("text",), role_field="role"),),
     "content message": (Turn(("content",), role_field="role"),),
     "messages": (Turn(("messages[].content",), role_field="messages[].role"),),
     "conversations": (Turn(("conversations[].value",), role_field="conversations[].from"),),
     "prompt and response": (Turn(("prompt",), role="user"), Turn(("response",), role=ASSISTANT)),
+    "system, prompt and response": (
+        Turn(("system",), role="system"),
+        Turn(("prompt",), role="user"),
+        Turn(("response",), role=ASSISTANT),
+    ),
     "prompt and completion": (Turn(("prompt",), role="user"), Turn(("completion",), role=ASSISTANT)),
     "question and answer": (Turn(("question",), role="user"), Turn(("answer",), role=ASSISTANT)),
     "instruction": (Turn(("instruction",), role="user"), Turn(("output",), role=ASSISTANT)),
@@ -61,12 +69,11 @@ def _layout_paths(turns: tuple[Turn, ...]) -> set[str]:
     return {p for t in turns for p in (*t.texts, t.role_field) if p}
 
 
-_KNOWN_PATHS = {p for turns in LAYOUTS.values() for p in _layout_paths(turns)}
-
-
 def fingerprint(paths: set[str]) -> str:
-    """Of the paths that some layout names; ids, sources and the like don't count."""
-    return hashlib.sha256("\n".join(sorted(paths & _KNOWN_PATHS)).encode()).hexdigest()
+    """Of all paths without metadata, so that no layout fits a record with a field it
+    would lose."""
+    said = [p for p in paths if METADATA.isdisjoint(p.replace("[]", "").split("."))]
+    return hashlib.sha256("\n".join(sorted(said)).encode()).hexdigest()
 
 
 _BY_FINGERPRINT = {fingerprint(_layout_paths(turns)): turns for turns in LAYOUTS.values()}
@@ -88,9 +95,9 @@ def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
     """(role, text) of each turn; None where no layout fits."""
     try:
         parsed = json.loads(record or "")
-    except ValueError:
+        turns = _BY_FINGERPRINT.get(fingerprint(field_paths(parsed))) if isinstance(parsed, dict) else None
+    except (ValueError, RecursionError):  # no JSON, or nested too deeply for any layout
         return None
-    turns = _BY_FINGERPRINT.get(fingerprint(field_paths(parsed))) if isinstance(parsed, dict) else None
     if turns is None:
         return None
     found = []
@@ -134,7 +141,7 @@ def format_turns(records: DataFrame) -> DataFrame:
     """
     new = ("record", "part", "formatted", "loss_start", "loss_end")
     kept = [F.col(f"`{c}`") for c in records.columns if c.lower() not in new]
-    rows = records.select(F.struct(F.lit(0), *kept).alias("_row"), turns_of(F.col("record")).alias("turns"))
+    rows = records.select(F.struct(F.lit(0).alias("_none"), *kept).alias("_row"), turns_of(F.col("record")).alias("turns"))
     rows = rows.select("_row", F.posexplode_outer("turns").alias("part", "turn"))
     role = F.regexp_replace(escape(F.col("turn.role")), "\n", LINE)
     head = F.concat(F.lit(START), role, F.lit("\n"))
@@ -143,7 +150,7 @@ def format_turns(records: DataFrame) -> DataFrame:
     masked = F.when(F.col("turn.role") == ASSISTANT, F.length(text)).otherwise(0)
     return rows.select(
         "_row.*", "part", F.concat(head, text, F.lit(END)).alias("formatted"), start.alias("loss_start"), (start + masked).alias("loss_end")
-    ).drop("col1")
+    ).drop("_none")
 
 
 def read_back(formatted: str) -> list[tuple[str, str]]:

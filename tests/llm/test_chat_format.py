@@ -35,6 +35,9 @@ RECORDS = [
     ({"instruction": "do", "input": "this", "output": "a"}, [("user", "do\n\nthis"), ("assistant", "a")]),
     ({"instruction": "do", "input": "", "output": "a"}, [("user", "do"), ("assistant", "a")]),
     ({"instruction": "do", "output": None}, [("user", "do"), ("assistant", "")]),
+    ({"system": "s", "prompt": "q", "response": "a"}, [("system", "s"), ("user", "q"), ("assistant", "a")]),
+    ({"prompt": "q", "response": "a", "context": "would be lost"}, None),
+    ({"messages": [{"role": "user", "content": "q"}, "plain"]}, None),
     ({"unknown": 1}, None),
     ([1], None),
 ]
@@ -54,3 +57,10 @@ def test_formatted_parts_make_up_the_conversation(spark):
         masked = [r["formatted"][r["loss_start"] : r["loss_end"]] for r in parts if r["formatted"]]
         assert masked == [t if role == "assistant" else "" for role, t in turns or []]
     assert [r["formatted"] for r in found if r["id"] >= 90] == [None, None]
+
+
+def test_deep_nesting_and_clashing_columns(spark):
+    assert chat_format.canonical_turns("[" * 100_000) is None
+    assert chat_format.canonical_turns('{"a":' * 100_000 + "1" + "}" * 100_000) is None
+    rows = spark.createDataFrame([("mine", '{"prompt": "q", "response": "a"}')], "col1 string, record string")
+    assert {r["col1"] for r in chat_format.format_turns(rows).collect()} == {"mine"}
