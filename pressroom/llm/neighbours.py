@@ -25,9 +25,14 @@ SHARD_VECTORS = 8192
 QUERY_BLOCK = 4096
 LEAF_VECTORS = 256
 QUERY_STEP = 50
-# More than the rounding error of a distance between unit vectors, so that ties
-# are never skipped.
-_SLACK = 1e-7
+# Cosines that agree to so many decimals are ties: vectors of one direction but
+# different lengths differ by rounding errors only.
+TIE_DECIMALS = 12
+# More than the distance of two unit vectors whose cosines to a third one tie.
+_SLACK = 2e-6
+# A shard's vectors are numbered with so many bits.
+_POINT_BITS = 22
+_NONE = np.iinfo(np.int64).max
 
 
 @dataclass
@@ -62,23 +67,32 @@ def build_tree(units: np.ndarray, members: np.ndarray | None = None) -> _Node:
 
 
 class _Search:
-    """The nearest vectors of many queries at once, in one tree."""
+    """The nearest vectors of many queries at once, in one tree.
+
+    ``best`` holds, for each query, 1 - cosine in steps of a tie and the number of
+    the vector, in one integer: the smallest are the nearest, and of ties those
+    with the smallest numbers.
+    """
 
     def __init__(self, units: np.ndarray, queries: np.ndarray, count: int, factor: float):
         self.units, self.queries, self.factor = units, queries, factor
-        self.near = np.full((len(queries), count), np.inf)
-        self.found = np.full((len(queries), count), -1)
+        self.best = np.full((len(queries), count), _NONE)
+
+    def reach(self, asked: np.ndarray) -> np.ndarray:
+        """The distance of each query's worst result so far."""
+        worst = self.best[asked].max(axis=1)
+        away = np.sqrt(2.0 * (worst >> _POINT_BITS) / 10.0**TIE_DECIMALS)
+        return np.where(worst == _NONE, np.inf, away)
 
     def visit(self, node: _Node, asked: np.ndarray) -> None:
         if not len(asked):
             return
         if node.members is not None:
-            away = _distances(self.queries[asked], self.units[node.members])
-            near = np.hstack([self.near[asked], away])
-            found = np.hstack([self.found[asked], np.broadcast_to(node.members, away.shape)])
-            best = np.argpartition(near, self.near.shape[1] - 1, axis=1)[:, : self.near.shape[1]]
-            self.near[asked] = np.take_along_axis(near, best, axis=1)
-            self.found[asked] = np.take_along_axis(found, best, axis=1)
+            away = 1.0 - self.queries[asked] @ self.units[node.members].T
+            steps = np.rint(np.maximum(0.0, away) * 10.0**TIE_DECIMALS).astype(np.int64)
+            known = np.hstack([self.best[asked], (steps << _POINT_BITS) | node.members])
+            count = self.best.shape[1]
+            self.best[asked] = np.partition(known, count - 1, axis=1)[:, :count]
             return
         away = _distances(self.queries[asked], node.vantage[None, :])[:, 0]
         within = away < node.radius
@@ -86,7 +100,7 @@ class _Search:
         self.visit(node.outside, asked[~within])
         # The other side is at least as far as its border.
         border = np.abs(away - node.radius) * self.factor - _SLACK
-        open_ = border <= self.near[asked].max(axis=1)
+        open_ = border <= self.reach(asked)
         self.visit(node.outside, asked[within & open_])
         self.visit(node.inside, asked[~within & open_])
 
@@ -96,26 +110,32 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]
+
+
 def search_shard(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int, factor: float
 ) -> pd.DataFrame:
     """query_id, vec_id, score of each query's ``count`` nearest in the shard.
 
-    Equal vectors are one point of the tree, which stands for the smallest ids
-    that a query can still need.
+    Vectors of one direction are one point of the tree, which stands for the
+    smallest ids that a query can still need; points are numbered by their
+    smallest id.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    distinct, point = np.unique(vectors, axis=0, return_inverse=True)
-    by_point = np.argsort(point.ravel(), kind="stable")
-    first = np.searchsorted(point.ravel()[by_point], np.arange(len(distinct) + 1))
-    units = distinct / np.sqrt((distinct * distinct).sum(axis=1))[:, None]
-    asked = queries / np.sqrt((queries * queries).sum(axis=1))[:, None]
+    units, asked = (_directions(x) for x in (vectors, queries))
+    _, first_seen, point = np.unique(np.round(units, 14) + 0.0, axis=0, return_index=True, return_inverse=True)
+    point = np.argsort(np.argsort(first_seen))[point.ravel()]
+    units = units[np.sort(first_seen)]
+    by_point = np.argsort(point, kind="stable")
+    first = np.searchsorted(point[by_point], np.arange(len(units) + 1))
     # One more point than asked for, as the query itself may be among them.
     search = _Search(units, asked, min(count + 1, len(units)), factor)
     search.visit(build_tree(units), np.arange(len(asked)))
-    rows, points = np.nonzero(search.found >= 0)
-    points = search.found[rows, points]
+    rows = np.repeat(np.arange(len(asked)), search.best.shape[1])
+    points = search.best.ravel() & ((1 << _POINT_BITS) - 1)
     found = []
     for nth in range(count + 1):
         place = first[points] + nth
@@ -126,7 +146,8 @@ def search_shard(
     out = pd.DataFrame(
         {"query_id": query_ids[rows], "vec_id": ids[places], "score": _cosines(queries[rows], vectors[places])}
     )
-    out = out.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    out["_near"] = out["score"].round(TIE_DECIMALS)
+    out = out.sort_values(["query_id", "_near", "vec_id"], ascending=[True, False, True]).drop(columns="_near")
     return out.groupby("query_id").head(count)
 
 
@@ -140,7 +161,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, facto
     """query_id, rank, vec_id, score for the ``count`` nearest of every query.
 
     ``vectors`` has vec_id and embedding; ``is_query`` selects the queries among
-    its rows.  A query's own row is no candidate; ties go to the smaller vec_id.
+    its rows.  A query's own row is no candidate; ties (cosines
+    that agree to TIE_DECIMALS) go to the smaller vec_id.
     Vectors without a direction take no part, and vectors of different lengths
     are not compared.  Every block of queries meets every shard in a task of its
     own, of at most about SHARD_VECTORS vectors and QUERY_BLOCK queries.
@@ -156,19 +178,24 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, facto
     held = rows.select(
         "size", shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("block"), "vec_id", "vector"
     )
+    # All columns renamed: a cogroup of two tables that share columns can lose some.
     asked = rows.filter("asked").select(
-        "size", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")).alias("shard"), block.alias("block"), "vec_id", "vector"
+        F.col("size").alias("query_size"),
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")).alias("query_shard"),
+        block.alias("query_block"),
+        F.col("vec_id").alias("query_id"),
+        F.col("vector").alias("query"),
     )
 
     def search(mine: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if mine.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        parts = [x for side in (mine, queries) for x in (side["vec_id"].to_numpy(), np.stack(side["vector"]))]
-        return search_shard(*parts, count, factor)
+        held_vectors, asked_vectors = np.stack(mine["vector"]), np.stack(queries["query"])
+        return search_shard(mine["vec_id"].to_numpy(), held_vectors, queries["query_id"].to_numpy(), asked_vectors, count, factor)
 
-    meet = ["size", "shard", "block"]
-    found = held.groupBy(*meet).cogroup(asked.groupBy(*meet)).applyInPandas(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    meeting = held.groupBy("size", "shard", "block").cogroup(asked.groupBy("query_size", "query_shard", "query_block"))
+    found = meeting.applyInPandas(search, "query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DECIMALS)), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -61,3 +61,20 @@ def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert collected(neighbours.nearest(df, F.col("vec_id") == 0)) == [(0, 1, 1, 0.0)]
     assert neighbours.nearest(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_vectors_of_one_direction_tie(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 15)
+    one = np.array([0.3, -0.7, 0.2])
+    rows = [(i, (one * (1 + i * 0.37)).tolist()) for i in range(41)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = collected(neighbours.nearest(df, F.col("vec_id").isin(0, 3)))
+    assert [r[2] for r in found] == [1, 2, 3, 4, 5, 0, 1, 2, 4, 5]
+
+
+def test_many_directions_at_one_distance(monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 8)
+    vectors = np.vstack([np.eye(60), -np.eye(60)])
+    ids = np.arange(120)[::-1].copy()
+    found = neighbours.search_shard(ids, vectors, np.array([500]), np.ones((1, 60)), 5, 1.0)
+    assert found["vec_id"].tolist() == [60, 61, 62, 63, 64]
