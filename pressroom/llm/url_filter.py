@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm.storage import saved, table
+from pressroom.llm.storage import broadcast_if_small, saved, table
 
 
 @dataclass(frozen=True)
@@ -38,15 +38,14 @@ RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
-# Labelled URLs that the trees are trained on, chosen by a hash of the URL.
+# Labelled URLs that the trees are trained on, half of them of each verdict if there
+# are so many, chosen by a hash of the URL.
 TRAINING_SAMPLE = 20_000
 TREES = 15
 DEPTH = 4
 # URLs that a suffix counts as having beside its own, with the overall share of
 # blocked ones, so that rare suffixes say little.
 SMOOTHING = 20
-# Host endings kept with their share of blocked URLs, the most frequent first.
-SUFFIXES = 1000
 
 _FEATURES = (
     "url_length", "host_length", "path_length", "depth", "labels", "digit_ratio", "entropy", "parameters",
@@ -94,11 +93,14 @@ def _section() -> Column:
     return F.concat(F.lit("path "), F.regexp_extract("path", "^/([^/]*)/", 1))
 
 
-def with_features(urls: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """``urls`` (url, host, path) with the trees' features."""
+def with_features(urls: DataFrame, shares: DataFrame, overall: float) -> DataFrame:
+    """``urls`` (url, host, path) with the trees' features; names that ``shares``
+    lacks have the ``overall`` share."""
+    for column, name in (("suffix_share", _suffix()), ("section_share", _section())):
+        named = shares.select(F.col("name").alias("_name"), F.col("share").alias(column))
+        urls = urls.withColumn("_name", F.xxhash64(name)).join(named, "_name", "left").drop("_name")
     url = F.coalesce("url", F.lit(""))
     length = F.length(url)
-    known = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
     columns = {
         "url_length": length,
@@ -111,32 +113,25 @@ def with_features(urls: DataFrame, shares: dict[str, float]) -> DataFrame:
         "parameters": F.size(F.array_remove(F.split(query, "&"), "")),
         "hyphens": F.length(F.regexp_replace("host", "[^-]", "")),
         "secure": F.startswith(url, F.lit("https:")),
-        "suffix_share": F.coalesce(F.element_at(known, _suffix()), F.lit(shares[""])),
-        "section_share": F.coalesce(F.element_at(known, _section()), F.lit(shares[""])),
+        "suffix_share": F.coalesce("suffix_share", F.lit(overall)),
+        "section_share": F.coalesce("section_share", F.lit(overall)),
     }
     return urls.withColumns({k: v.cast("double") for k, v in columns.items()})
 
 
-def blocked_shares(labelled: DataFrame) -> dict[str, float]:
-    """The smoothed share of blocked URLs by host ending and by first directory,
-    for the SUFFIXES most frequent; "" has the overall share."""
+def blocked_shares(labelled: DataFrame, overall: float) -> DataFrame:
+    """name (its hash) and share: the smoothed share of blocked URLs of every host
+    ending and every first directory."""
     blocked = (F.col("verdict") == "block").cast("int")
-    total = labelled.agg(F.avg(blocked)).first()[0]
-    rows = (
-        labelled.select(F.explode(F.array(_suffix(), _section())).alias("name"), blocked.alias("blocked"))
-        .groupBy("name")
-        .agg(F.sum("blocked").alias("blocked"), F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "name")
-        .limit(SUFFIXES)
-        .collect()
-    )
-    return {"": total} | {r["name"]: (r["blocked"] + SMOOTHING * total) / (r["n"] + SMOOTHING) for r in rows}
+    names = labelled.select(F.explode(F.array(F.xxhash64(_suffix()), F.xxhash64(_section()))).alias("name"), blocked.alias("blocked"))
+    share = (F.sum("blocked") + SMOOTHING * overall) / (F.count("*") + SMOOTHING)
+    return saved(names.groupBy("name").agg(share.alias("share")), "shares")
 
 
 def _trees(sample: DataFrame) -> PipelineModel:
     """Adds probability, whose second value is that of "block"."""
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="_features")
-    trees = GBTClassifier(featuresCol="_features", maxIter=TREES, maxDepth=DEPTH, seed=1)
+    trees = GBTClassifier(featuresCol="_features", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=1)
     return PipelineModel([assembler, trees.fit(assembler.transform(sample))])
 
 
@@ -158,12 +153,16 @@ def judged(urls: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     counts = {r["verdict"]: r["count"] for r in labelled.groupBy("verdict").count().collect()}
     score = F.lit(0.0)
     if len(counts) == 2:
-        shares = blocked_shares(labelled)
-        drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < (1 << 20) * min(1.0, TRAINING_SAMPLE / sum(counts.values()))
-        sample = with_features(labelled.filter(drawn), shares)
-        sample = saved(sample.select(*_FEATURES, (F.col("verdict") == "block").cast("double").alias("label")), "labelled")
+        overall = counts["block"] / sum(counts.values())
+        shares = broadcast_if_small(blocked_shares(labelled, overall))
+        # The rarer verdict is drawn more often, and weighs less for it.
+        drawn = {verdict: min(1.0, TRAINING_SAMPLE / 2 / n) for verdict, n in counts.items()}
+        part = F.when(F.col("verdict") == "block", drawn["block"]).otherwise(drawn["allow"])
+        sample = labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < (1 << 20) * part).withColumn("weight", 1 / part)
+        label = (F.col("verdict") == "block").cast("double").alias("label")
+        sample = saved(with_features(sample, shares, overall).select(*_FEATURES, "weight", label), "labelled")
         if sample.select("label").distinct().count() == 2:
-            parsed = _trees(sample).transform(with_features(parsed, shares))
+            parsed = _trees(sample).transform(with_features(parsed, shares, overall))
             score = F.get(vector_to_array("probability"), 1)
     learned = F.when(score >= 0.5, "block").otherwise("allow")
     return parsed.select("_row.*", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), score.alias("block_score"))

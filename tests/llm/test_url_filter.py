@@ -58,3 +58,28 @@ def test_trees_learn_what_the_rules_say(spark, sf01):
     right = (F.col("verdict") == "block") == F.startswith("path", F.lit("/de/"))
     accuracy, rows = found.agg(F.avg(right.cast("int")), F.count("*")).first()
     assert rows > 20 and accuracy >= 0.9
+
+
+def test_each_of_many_directories_has_its_share(spark):
+    """More directories than one would list, each all allowed or all blocked."""
+    rows = [(f"http://{('good.org', 'bad.org')[d % 2]}/section{d}/{n}", d % 2) for d in range(1500) for n in range(3)]
+    urls = spark.createDataFrame(rows, "url string, bad int")
+    parts = [F.split("url", "/")[i] for i in (2, 3)]
+    labelled = urls.select("url", parts[0].alias("host"), F.concat(F.lit("/"), parts[1], F.lit("/")).alias("path"), F.when(F.col("bad") == 1, "block").otherwise("allow").alias("verdict"))
+    shares = url_filter.blocked_shares(labelled, 0.5)
+    assert shares.count() == 1501
+    found = url_filter.with_features(labelled, shares, 0.5).select("verdict", "section_share").distinct().collect()
+    smooth = url_filter.SMOOTHING
+    assert {r["verdict"]: round(r["section_share"], 6) for r in found} == {
+        "allow": round(0.5 * smooth / (3 + smooth), 6),
+        "block": round((3 + 0.5 * smooth) / (3 + smooth), 6),
+    }
+
+
+def test_a_rare_verdict_is_learned(spark, monkeypatch):
+    """Twelve blocked URLs among thousands still reach the training sample."""
+    monkeypatch.setattr(url_filter, "TRAINING_SAMPLE", 200)
+    rows = [f"http://a.com/fr/{n}" for n in range(4000)] + [f"http://a.com/de/{n}?spam=1&x=2&y=3" for n in range(12)]
+    rows += ["http://b.net/fr/17", "http://b.net/de/17?spam=1&x=2&y=3"]
+    found = url_filter.judged(spark.createDataFrame([(u,) for u in rows], "url string")).filter("host = 'b.net'")
+    assert {r["path"]: r["verdict"] for r in found.collect()} == {"/fr/17": "allow", "/de/17": "block"}
