@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,24 +43,52 @@ def matches(
         split = df.withColumn("_hits", hits).withColumn(
             "_gaps", F.when(F.size("_hits") > 0, F.split(text, pattern, -1))
         )
-        df = split.withColumn(kind, _placed(kind, context)).drop("_hits", "_gaps")
+        split = split.withColumn("_sums", _sums_in_runs()).withColumn("_before_run", _before_runs())
+        df = split.withColumn(kind, _placed(kind, context)).drop("_hits", "_gaps", "_sums", "_before_run")
     return df
 
 
+# Matches whose lengths are added up together.  Adding to an array copies it, so one
+# array for all matches of a text would cost the square of their number.
+_RUN = 200
+
+
+def _running(items: Column, length: Callable[[Column], Column]) -> Column:
+    """For each of ``items``, the sum of the lengths up to and with it."""
+    none = F.array().cast("array<int>")
+    return F.aggregate(items, none, lambda sums, x: F.array_append(sums, F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)) + length(x)))
+
+
+def _sums_in_runs() -> Column:
+    """The matches in runs of _RUN: where each ends, counted from the start of its run."""
+    runs = F.sequence(F.lit(0), F.floor((F.size("_hits") - 1) / _RUN).cast("int"))
+
+    def ends(run: Column) -> Column:
+        first = run * _RUN
+        places = F.sequence(first, F.least(first + _RUN, F.size("_hits")) - 1)
+        return _running(places, lambda i: F.length(F.get("_gaps", i)) + F.length(F.get("_hits", i)))
+
+    return F.when(F.size("_hits") > 0, F.transform(runs, ends))
+
+
+def _before_runs() -> Column:
+    """Where each run ends in the text."""
+    return _running(F.col("_sums"), lambda ends: F.get(ends, F.size(ends) - 1))
+
+
 def _placed(kind: str, context: int) -> Column:
-    start = F.expr("0")
     empty = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,found:string,before:string>>)")
 
-    def add(so_far: Column, i: Column) -> Column:
-        gap, hit = F.get("_gaps", i), F.get("_hits", i)
-        at = so_far["at"] + F.length(gap)
-        end = at + F.length(hit)
-        span = F.struct(
-            F.lit(kind).alias("kind"), at.alias("start"), end.alias("end"), hit.alias("found"), F.right(gap, F.lit(context)).alias("before")
+    def span(i: Column) -> Column:
+        gap, hit, run = F.get("_gaps", i), F.get("_hits", i), F.floor(i / _RUN).cast("int")
+        end = F.get(F.get("_sums", run), i % _RUN) + F.coalesce(F.get("_before_run", run - 1), F.lit(0))
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            (end - F.length(hit)).alias("start"),
+            end.alias("end"),
+            hit.alias("found"),
+            F.right(gap, F.lit(context)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    placed = F.aggregate(
-        F.sequence(F.lit(0), F.size("_hits") - 1), F.struct(start.alias("at"), empty.alias("spans")), add, lambda x: x["spans"]
-    )
+    placed = F.transform(F.sequence(F.lit(0), F.size("_hits") - 1), span)
     return F.when(F.size("_hits") > 0, placed).otherwise(empty)

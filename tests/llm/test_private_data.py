@@ -37,6 +37,7 @@ TEXTS = [
     "+1 (017) 555-7713 +49 30 1234 +1 ( +123456789012345678 ++4412345678.",
     "9" * 3_000 + "@" + "a" * 3_000 + " " + "1 " * 3_000,
     "x@y.example " * 300,
+    "né@y.example 1.2.3.4 " * 20_000,
 ]
 
 
