@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import pressroom
-from pressroom.functions.htmlscan import scan, visible_text
+from pressroom.functions.htmlscan import passages, scan, visible_text
+from pressroom.functions.text import WHITESPACE
 
 # Ship the package's code with each UDF so executors need not have it installed.
 cloudpickle.register_pickle_by_value(pressroom)
@@ -96,3 +97,17 @@ def text_words(element: Column) -> Column:
     longest runs of letters, marks and numbers, lower-cased."""
     runs = F.regexp_extract_all(_visible_texts_udf(element), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
     return F.transform(runs, F.lower)
+
+
+def _passages(elements: pd.Series) -> pd.Series:
+    return elements.map(passages, na_action="ignore")
+
+
+_passages_udf = F.pandas_udf(_passages, T.ArrayType(T.StringType())).asNondeterministic()
+
+
+def text_passages(element: Column) -> Column:
+    """``array<string>`` of the passages of an element's visible text, in order: each
+    run of white space is one space, and empty passages are left out."""
+    spaced = F.transform(_passages_udf(element), lambda p: F.btrim(F.regexp_replace(p, f"[{WHITESPACE}]+", " ")))
+    return F.filter(spaced, lambda p: p != "")

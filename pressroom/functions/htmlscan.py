@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import html as _html
 import re
+from collections.abc import Iterator
 from html.entities import html5 as _HTML5_ENTITIES
 
 # Elements whose start tag never opens an element.
@@ -51,6 +52,9 @@ BUTTON_SCOPE_STOP = SCOPE_STOP | {"button"}
 LIST_SCOPE_STOP = SCOPE_STOP | {"ol", "ul"}
 TABLE_SCOPE_STOP = frozenset("html table template".split())
 
+# Elements that mark words inside a passage without ending it.
+PHRASING = frozenset("a abbr b em i span strong sub sup u".split())
+
 # Main-content rules, in evaluation order: (attribute, test, value).
 CONTENT_RULES = (
     ("class", "contains", "content"),
@@ -290,38 +294,50 @@ def scan(page: str, want_content: bool = True, link_row_class: str | None = None
     return title, candidates, links
 
 
-def visible_text(element: str) -> str:
-    """The text of an element without tags, comments and the insides of scripts
-    and styles, which leave a line break; character references are decoded."""
-    pieces = []
+def text_pieces(element: str) -> Iterator[tuple[str, str]]:
+    """The texts between an element's tags and comments, each with the name of the
+    tag in front of it ("" for a comment).  The insides of scripts and styles are
+    left out; character references are decoded."""
+    tag = ""
     i = 0
     while i < len(element):
         m = _TOKEN.search(element, i)
+        yield tag, _html.unescape(element[i : m.start() if m else len(element)])
         if m is None:
-            pieces.append(_html.unescape(element[i:]))
-            break
-        pieces.append(_html.unescape(element[i : m.start()]))
+            return
         i = m.end()
-        if m.group(2) is None:
+        tag = (m.group(2) or "").lower()
+        if not tag:
             continue
-        tag = m.group(2).lower()
         i = _read_tag(element, i)[1]
         if i < 0:
-            break
+            return
         if m.group(1):
             continue
         if tag == "plaintext":
-            pieces.append(element[i:])
-            break
+            yield tag, element[i:]
+            return
         if tag in RAW_TEXT:
             close = _RAW_END[tag].search(element, i)
             text = element[i : close.start() if close else len(element)]
             i = close.start() if close else len(element)
-            if tag in ("title", "textarea"):
-                pieces.append(_html.unescape(text))
-            elif tag not in ("script", "style"):
-                pieces.append(text)
-    return "\n".join(pieces)
+            if tag not in ("script", "style"):
+                yield tag, _html.unescape(text) if tag in ("title", "textarea") else text
+
+
+def visible_text(element: str) -> str:
+    """The text of an element, with a line break for each tag and comment."""
+    return "\n".join(text for _, text in text_pieces(element))
+
+
+def passages(element: str) -> list[str]:
+    """The text of an element, cut at all tags but those of PHRASING."""
+    found = [[]]
+    for tag, text in text_pieces(element):
+        if tag and tag not in PHRASING:
+            found.append([])
+        found[-1].append(text)
+    return ["".join(pieces) for pieces in found]
 
 
 def _implied_ends(stack: _OpenElements, tag: str, at: int) -> None:

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pressroom.functions.html import text_passages
 from pressroom.functions.text import clean_content as clean
 from pressroom.functions.text import escape_markup as escape
 from pressroom.functions.text import url_domain as domain_of
 from pressroom.functions.text import url_key, url_slug as slug_of
-from pressroom.operators import extract, keywords, sketches, stories, words
+from pressroom.operators import edits, extract, keywords, sketches, stories, syndication, words
 from pressroom.operators.catalog import utc_day
 from pressroom.session import cut_lineage
 from pressroom.sources.tables import read_table, scan_pages as scan, successful_fetches
@@ -258,6 +259,21 @@ def story_clusters(spark: SparkSession, base: str, threshold: float = sketches.S
     return stories.story_clusters(articles(spark, base).select("page_id", "content"), threshold)
 
 
+def syndication_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Which sites publish stories first, which carry them later, and how much later."""
+    fetches = read_table(spark, base, "crawled_pages").select("page_id", domain_of(F.col("url")).alias("domain"), "fetched_at")
+    return syndication.syndication_flow(story_clusters(spark, base), fetches)
+
+
+def article_edits(spark: SparkSession, base: str) -> DataFrame:
+    """The passages that each re-fetched article gained or lost since the fetch
+    before it."""
+    found = articles(spark, base, keep=("page_id", "fetched_at"))
+    texts = cut_lineage(found.select("page_id", "url", "fetched_at", text_passages(F.col("content")).alias("passages")))
+    successions = successive_changes(texts.withColumn("content", F.array_join("passages", "\n")))
+    return edits.passage_changes(texts, successions.filter("changed"))
+
+
 def article_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The words of each article's visible text that set it apart from the others."""
     return keywords.article_keywords(articles(spark, base).select("page_id", "content"), k)
