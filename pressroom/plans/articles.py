@@ -16,7 +16,8 @@ from pressroom.functions.text import url_domain as domain_of
 from pressroom.functions.text import url_key, url_slug as slug_of
 from pressroom.operators import edits, extract, keywords, sketches, stories, syndication, words
 from pressroom.operators.catalog import utc_day
-from pressroom.session import cut_lineage
+from pressroom.session import cut_lineage, scratch_dir
+from pressroom.sinks import store
 from pressroom.sources.tables import read_table, scan_pages as scan, successful_fetches
 
 PAGE_COLUMNS = ("page_id", "url", "fetched_at", "status", "html")
@@ -67,8 +68,13 @@ def catalog_limits(spark: SparkSession, base: str) -> DataFrame:
     return extract.catalog_limits(articles(spark, base))
 
 
-def article_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return extract.article_rejects(crawled_pages(spark, base))
+def article_rejects(spark: SparkSession, base: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write every page that does not become a storable article to the rejects table
+    at ``out``, with the reason, and return the run's rows."""
+    found = cut_lineage(extract.article_rejects(crawled_pages(spark, base)))
+    rows = found.select(F.col("page_id").alias("id"), "url", "reason")
+    store.write_rejects(rows, out or scratch_dir(spark, "rejects"), run_id or store.new_run_id())
+    return found
 
 
 def content_rule_usage(spark: SparkSession, base: str) -> DataFrame:

@@ -77,3 +77,10 @@ def test_ingest_stores_what_a_crawl_reaches(spark, sf001):
     assert rows(stored.select("domain", "url", "title")) == rows(reached.select("domain", "url", "title"))
     every = extract.extract_articles(articles.crawled_pages(spark, sf001))
     assert stored.select("url", "title").exceptAll(every.select("url", "title")).isEmpty()
+
+
+def test_rejects_are_written(spark, crawl):
+    base = crawl([("http://a.test/1", "<article>fine</article>"), ("http://a.test/2", None), ("http://a.test/3", "<p>nothing")])
+    returned = rows(articles.article_rejects(spark, base, f"{base}/rejects", "run"))
+    assert returned == [(2, "http://a.test/2", "no_html"), (3, "http://a.test/3", "no_content")]
+    assert rows(spark.read.parquet(f"{base}/rejects").select("id", "url", "reason")) == returned
