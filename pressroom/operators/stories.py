@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.text import tokens
 from pressroom.operators.graph import components
-from pressroom.operators.sketches import SIMILARITY_THRESHOLD, TOP_K_ITEMS_TRACKED, shingle_hashes
-from pressroom.session import cut_lineage
+from pressroom.operators.sketches import SIMILARITY_THRESHOLD, shingle_hashes
+from pressroom.session import broadcast_if_few, cut_lineage
 
-# Shingles that come last in the common order.
-FREQUENT_SHINGLES = 5_000
+# Most shingles that are put in order of their frequency; all others come before them.
+FREQUENT_SHINGLES = 200_000
+# Bits that stand for a set when pairs are sifted; a power of two.
+PARITY_BITS = 1024
 
 
 def story_clusters(articles: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -36,8 +38,8 @@ def story_clusters(articles: DataFrame, threshold: float = SIMILARITY_THRESHOLD)
     sets = split.select("page_id", F.array_sort(shingle_hashes(F.col("_words"))).alias("shingles"))
     # Equal sets are one node, named by its first page.
     pages = cut_lineage(sets.withColumn("digest", F.sha2(F.to_json(F.struct("shingles")), 256)))
-    firsts = pages.groupBy("digest").agg(F.min("page_id").alias("node"))
-    nodes = cut_lineage(pages.join(firsts.select(F.col("node").alias("page_id")), "page_id", "left_semi"))
+    firsts = cut_lineage(pages.groupBy("digest").agg(F.min("page_id").alias("node")))
+    nodes = pages.join(broadcast_if_few(firsts.select(F.col("node").alias("page_id"))), "page_id", "left_semi")
     nodes = nodes.select(F.col("page_id").alias("node"), "shingles")
     groups = components(similar(nodes, threshold))
     named = firsts.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("story_id"))
@@ -49,10 +51,11 @@ def story_clusters(articles: DataFrame, threshold: float = SIMILARITY_THRESHOLD)
 def similar(nodes: DataFrame, threshold: float) -> DataFrame:
     """Links a, b whose components are those of all pairs of ``nodes`` (node,
     shingles) with a similarity of at least ``threshold``."""
+    marks = cut_lineage(nodes.select("node", F.size("shingles").alias("size"), _parity()(F.col("shingles")).alias("parity")))
     met = cut_lineage(nodes.select("node", F.explode(_prefix(nodes, threshold)(F.col("shingles"))).alias("shingle")))
     one = met.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
     to_one = met.join(one, "shingle").select(F.col("node").alias("a"), "b")
-    links = cut_lineage(verified(to_one, nodes, threshold))
+    links = cut_lineage(verified(to_one, nodes, marks, threshold))
 
     groups = components(links)
     grouped = met.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("group"))
@@ -64,29 +67,70 @@ def similar(nodes: DataFrame, threshold: float) -> DataFrame:
     x, y = seeking.alias("x"), mixed.alias("y")
     across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")))
     pairs = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    return links.unionByName(verified(pairs, nodes, threshold))
+    return links.unionByName(verified(pairs, nodes, marks, threshold))
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """The distinct ``pairs`` (a, b) of nodes that are similar enough."""
+def verified(pairs: DataFrame, nodes: DataFrame, marks: DataFrame, threshold: float) -> DataFrame:
+    """The distinct ``pairs`` (a, b) of nodes that are similar enough.
+
+    Sets are fetched only for pairs whose ``marks`` (node, size, parity) allow it.
+    """
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
     for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")), end)
+        mark = [F.col(old).alias(new) for old, new in (("node", end), ("size", f"size_{end}"), ("parity", f"parity_{end}"))]
+        pairs = pairs.join(marks.select(*mark), end)
+    # Each shingle that only one of two sets holds changes one bit at most.
+    bits = F.zip_with("parity_a", "parity_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.greatest(F.aggregate(bits, F.lit(0), lambda x, y: x + y), F.abs(F.col("size_a") - F.col("size_b")))
+    most = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    pairs = cut_lineage(pairs.filter(differing <= most).select("a", "b"))
+
+    ends = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    sets = nodes.join(broadcast_if_few(ends), "node", "left_semi")
+    pairs = broadcast_if_few(pairs)
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")), end)
     shared = F.size(F.array_intersect("of_a", "of_b"))
     together = F.size("of_a") + F.size("of_b") - shared
     return pairs.filter(shared / together >= threshold).select("a", "b")
 
 
+def _parity():
+    """A function from a shingle set to bits that tell, for each of PARITY_BITS
+    classes of shingles, whether the set holds an odd number of them."""
+
+    @F.pandas_udf("array<long>")
+    def parity(sets: pd.Series) -> pd.Series:
+        odd = (np.bincount(s & (PARITY_BITS - 1), minlength=PARITY_BITS).astype(np.uint8) & 1 for s in sets)
+        return pd.Series([np.packbits(bits).view(np.int64) for bits in odd])
+
+    return parity
+
+
+def frequent_shingles(nodes: DataFrame) -> np.ndarray:
+    """The shingles that most sets of ``nodes`` hold, the rarer first; at most
+    FREQUENT_SHINGLES, and all that more sets hold than any other shingle."""
+    each = nodes.select(F.explode("shingles").alias("shingle"))
+    counts = cut_lineage(each.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1"))
+    # Few rows: the number of shingles for each power of two of their frequency.
+    powers = counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("shingles")).collect()
+    least, found = 64, 0
+    for power, shingles in sorted(powers, reverse=True):
+        found += shingles
+        if found > FREQUENT_SHINGLES:
+            break
+        least = power
+    return counts.filter(F.floor(F.log2("n")) >= least).orderBy("n", "shingle").select("shingle").toArrow()["shingle"].to_numpy()
+
+
 def _prefix(nodes: DataFrame, threshold: float):
     """A function from a shingle set to as many of its rarest shingles as any set
     similar enough must share one of.
 
-    The order need only be the same for all sets: an estimate of which shingles
-    are frequent makes the search faster, never incomplete.
+    The order need only be the same for all sets: what it takes for frequent makes
+    the search faster, never incomplete.
     """
-    sketch = F.expr(f"approx_top_k(shingle, {FREQUENT_SHINGLES}, {2 * TOP_K_ITEMS_TRACKED})").alias("top")
-    top = nodes.select(F.explode("shingles").alias("shingle")).agg(sketch).select(F.inline("top"))
-    frequent = np.array([r["item"] for r in top.filter("count > 1").orderBy("count", "item").collect()], dtype=np.int64)
+    frequent = frequent_shingles(nodes)
     order = np.argsort(frequent)
 
     @F.pandas_udf("array<long>")

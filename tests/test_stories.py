@@ -5,8 +5,10 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pressroom.operators import graph, stories
+from pressroom.operators.sketches import shingle_hashes
 from tests.test_sketches import shingles
 
 
@@ -82,3 +84,17 @@ def test_fewest_steps_ends_in_cycles(spark):
     steps = {r["node"]: r["steps"] for r in graph.fewest_steps(starts, edges).collect()}
     assert steps == {"a": 0, "lone": 0, "b": 1, "c": 2, "d": 3}
     assert graph.fewest_steps(starts, edges, 1).count() == 3
+
+
+def test_articles_meet_only_at_rare_shingles(spark):
+    # A sentence that all articles share, among far more shingles of their own than
+    # a sketch of frequent ones tells apart.
+    rnd = random.Random(3)
+    shared = [f"menu{i}" for i in range(12)]
+    rows = [(i, " ".join(shared + [str(rnd.random()) for _ in range(40)])) for i in range(3000)]
+    words = spark.createDataFrame(rows, "node long, content string").withColumn("words", F.split("content", " "))
+    nodes = words.select("node", F.array_sort(shingle_hashes(F.col("words"))).alias("shingles")).persist()
+    assert len(stories.frequent_shingles(nodes)) == 8
+    met = nodes.select(F.explode(stories._prefix(nodes, 0.8)(F.col("shingles"))).alias("shingle"))
+    assert met.groupBy("shingle").count().agg(F.max("count")).first()[0] == 1
+    nodes.unpersist()
