@@ -111,11 +111,12 @@ def domain_top_words(domain_counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def article_token_counts(articles: DataFrame) -> DataFrame:
-    """page_id, tokens, distinct_tokens, chars per article."""
+def article_token_counts(articles: DataFrame, *keep: str) -> DataFrame:
+    """page_id, ``keep`` columns, tokens, distinct_tokens, chars per article."""
     toks = tokens(F.col("content"))
     return articles.select(
         "page_id",
+        *keep,
         F.size(toks).cast("long").alias("tokens"),
         F.size(F.array_distinct(toks)).cast("long").alias("distinct_tokens"),
         F.length("content").cast("long").alias("chars"),
