@@ -27,6 +27,8 @@ from pressroom.session import broadcast_if_few, cut_lineage
 
 # Most shingles that are put in order of their frequency; all others come before them.
 FREQUENT_SHINGLES = 200_000
+# Upper bits by which shingles are counted: enough to tell nearly all apart.
+COUNTED_BITS = 40
 # Bits that stand for a set when pairs are sifted; a power of two.
 PARITY_BITS = 1024
 
@@ -52,10 +54,8 @@ def similar(nodes: DataFrame, threshold: float) -> DataFrame:
     """Links a, b whose components are those of all pairs of ``nodes`` (node,
     shingles) with a similarity of at least ``threshold``."""
     marks = cut_lineage(nodes.select("node", F.size("shingles").alias("size"), _parity()(F.col("shingles")).alias("parity")))
-    met = cut_lineage(nodes.select("node", F.explode(_prefix(nodes, threshold)(F.col("shingles"))).alias("shingle")))
-    one = met.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    to_one = met.join(one, "shingle").select(F.col("node").alias("a"), "b")
-    links = cut_lineage(verified(to_one, nodes, marks, threshold))
+    met = meetings(nodes, threshold)
+    links = cut_lineage(verified(met.select(F.col("node").alias("a"), F.col("first").alias("b")), nodes, marks, threshold))
 
     groups = components(links)
     grouped = met.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("group"))
@@ -70,6 +70,14 @@ def similar(nodes: DataFrame, threshold: float) -> DataFrame:
     return links.unionByName(verified(pairs, nodes, marks, threshold))
 
 
+def meetings(nodes: DataFrame, threshold: float) -> DataFrame:
+    """node, shingle and first (the smallest node there) for each shingle at which two
+    or more ``nodes`` meet, saved.  Most are met by one node only, and are not kept."""
+    sought = nodes.select("node", F.explode(_prefix(nodes, threshold)(F.col("shingles"))).alias("shingle")).repartition("shingle")
+    firsts = sought.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return cut_lineage(sought.join(firsts.drop("n"), "shingle").select("node", "shingle", "first"))
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, marks: DataFrame, threshold: float) -> DataFrame:
     """The distinct ``pairs`` (a, b) of nodes that are similar enough.
 
@@ -108,9 +116,15 @@ def _parity():
 
 
 def frequent_shingles(nodes: DataFrame) -> np.ndarray:
-    """The shingles that most sets of ``nodes`` hold, the rarer first; at most
-    FREQUENT_SHINGLES, and all that more sets hold than any other shingle."""
+    """The COUNTED_BITS of the shingles that most sets of ``nodes`` hold, the rarer
+    first; at most FREQUENT_SHINGLES, and all that more sets hold than any other.
+
+    Nearly all shingles are distinct: counting them before the shuffle would only
+    fill the disk, as would their other bits, or counting them in fewer partitions.
+    """
     each = nodes.select(F.explode("shingles").alias("shingle"))
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = each.select(F.shiftrightunsigned("shingle", 64 - COUNTED_BITS).alias("shingle")).repartition(parts, "shingle")
     counts = cut_lineage(each.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1"))
     # Few rows: the number of shingles for each power of two of their frequency.
     powers = counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("shingles")).collect()
@@ -139,8 +153,9 @@ def _prefix(nodes: DataFrame, threshold: float):
         for shingles in sets:
             ranks = np.zeros(len(shingles), dtype=np.int64)
             if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, shingles, sorter=order), len(frequent) - 1)
-                ranks = np.where(frequent[order[at]] == shingles, order[at] + 1, 0)
+                counted = (shingles >> (64 - COUNTED_BITS)) & ((1 << COUNTED_BITS) - 1)
+                at = np.minimum(np.searchsorted(frequent, counted, sorter=order), len(frequent) - 1)
+                ranks = np.where(frequent[order[at]] == counted, order[at] + 1, 0)
             # Rounded up with room for error: a longer prefix loses nothing.
             needed = math.ceil(threshold * len(shingles) - 1e-9)
             found.append(shingles[np.lexsort((shingles, ranks))][: len(shingles) - needed + 1])

@@ -98,3 +98,10 @@ def test_articles_meet_only_at_rare_shingles(spark):
     met = nodes.select(F.explode(stories._prefix(nodes, 0.8)(F.col("shingles"))).alias("shingle"))
     assert met.groupBy("shingle").count().agg(F.max("count")).first()[0] == 1
     nodes.unpersist()
+
+
+def test_only_shingles_where_articles_meet_are_kept(spark):
+    sets = {1: [10, 20, 30], 2: [10, 20, 30, 40], 3: [50, 60, 70]}
+    rows = [(node, [shingle << 32 for shingle in shingles]) for node, shingles in sets.items()]
+    met = stories.meetings(spark.createDataFrame(rows, "node long, shingles array<long>"), 0.6).collect()
+    assert {r["node"] for r in met} == {1, 2} and {r["first"] for r in met} == {1}
