@@ -9,11 +9,13 @@ trigger -- Spark aligns trigger times to the epoch -- this is the micro-batch
 the file lands in; replaying an old feed with ``availableNow`` gives the same
 intervals.
 
-Per-batch jobs run in ``foreachBatch`` and write one folder per interval
-(``interval=<epoch seconds>``), within it one per Spark micro-batch that held
-files of the interval (``batch=<id>``).  Dynamic partition overwrite lets a
-micro-batch replayed after a failure replace its own output.  An interval with
-nothing to write gets no folder.  Readers put the parts of an interval together.
+Per-batch jobs run in ``foreachBatch``.  Word counts and text dumps get one folder
+per interval (``interval=<epoch seconds>``), within it one per Spark micro-batch that
+held files of the interval (``batch=<id>``); an interval with nothing to write gets
+none.  All other tables get one folder per micro-batch and keep batch_start as a
+column, so a backfill of very many intervals writes few files.  Dynamic partition
+overwrite lets a micro-batch replayed after a failure replace its own output.
+Readers put the parts of an interval together.
 """
 
 from __future__ import annotations
@@ -98,15 +100,21 @@ def numbered(lines: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     )
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", **options) -> None:
+def write_batch(
+    df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", by_interval: bool = True, **options
+) -> None:
     """Write one micro-batch's rows below ``path``, replacing an earlier attempt
-    of the same batch.  Rows with a batch_start go to the folder of their interval,
-    in files whose number follows from their size."""
+    of the same batch.  Rows with a batch_start are written in files whose number
+    follows from their size: in the folder of their interval, or with ``by_interval``
+    off in that of the micro-batch."""
     parts = [BATCH_COLUMN]
     if "batch_start" in df.columns:
-        parts = [INTERVAL_COLUMN, BATCH_COLUMN]
-        df = df.withColumn(INTERVAL_COLUMN, F.unix_seconds("batch_start")).drop("batch_start")
-        df = df.hint("rebalance", INTERVAL_COLUMN)
+        if by_interval:
+            parts = [INTERVAL_COLUMN, BATCH_COLUMN]
+            df = df.withColumn(INTERVAL_COLUMN, F.unix_seconds("batch_start")).drop("batch_start")
+            df = df.hint("rebalance", INTERVAL_COLUMN)
+        else:
+            df = df.hint("rebalance")
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -118,11 +126,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", *
     )
 
 
-def read_batches(spark: SparkSession, path: str, columns: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Rows that ``write_batch`` wrote by interval: batch_start and ``columns`` (as DDL)."""
+def read_batches(
+    spark: SparkSession, path: str, columns: str, fmt: str = "parquet", by_interval: bool = True, **options
+) -> DataFrame:
+    """Rows with a batch_start that ``write_batch`` wrote: batch_start and ``columns`` (as DDL)."""
     names = T.StructType.fromDDL(columns).fieldNames()
-    rows = spark.read.schema(f"{columns}, {INTERVAL_COLUMN} long, {BATCH_COLUMN} long").options(**options)
-    return rows.format(fmt).load(path).select(F.timestamp_seconds(INTERVAL_COLUMN).alias("batch_start"), *names)
+    start = f"{INTERVAL_COLUMN} long" if by_interval else "batch_start timestamp"
+    rows = spark.read.schema(f"{columns}, {start}, {BATCH_COLUMN} long").options(**options).format(fmt).load(path)
+    at = F.timestamp_seconds(INTERVAL_COLUMN).alias("batch_start") if by_interval else "batch_start"
+    return rows.select(at, *names)
 
 
 def run_per_batch(
@@ -235,7 +247,7 @@ def stream_domain_counts(spark, feed_dir, out, checkpoint, trigger=None, max_fil
     """Records per domain and url in each interval."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_domain_urls(decoded(batch)), out, batch_id)
+        write_batch(batch_domain_urls(decoded(batch)), out, batch_id, by_interval=False)
 
     return run_per_batch(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
 
@@ -243,7 +255,7 @@ def stream_domain_counts(spark, feed_dir, out, checkpoint, trigger=None, max_fil
 def read_domain_counts(spark: SparkSession, out: str) -> DataFrame:
     """Records and distinct urls per interval and domain.  Urls are told apart
     here, since an interval's parts may share them."""
-    per_url = read_batches(spark, out, "domain string, url string, records long")
+    per_url = read_batches(spark, out, "domain string, url string, records long", by_interval=False)
     return per_url.groupBy("batch_start", "domain").agg(
         F.sum("records").alias("records"), F.countDistinct("url").alias("distinct_urls")
     )
@@ -430,7 +442,8 @@ def stream_new_articles(spark, feed_dir, known_urls: DataFrame, out, checkpoint,
 
 def read_new_articles(spark: SparkSession, out: str) -> DataFrame:
     """First sightings written by ``stream_new_articles``."""
-    rows = read_batches(spark, out, "url string, file_name string, line_no int, domain string, title string")
+    columns = "url string, file_name string, line_no int, domain string, title string"
+    rows = read_batches(spark, out, columns)
     return rows.select("url", "batch_start", "file_name", "line_no", "domain", "title")
 
 
