@@ -21,7 +21,10 @@ Readers put the parts of an interval together.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import zlib
 from collections.abc import Callable
+from itertools import batched
 from typing import Iterator
 
 import pandas as pd
@@ -315,10 +318,19 @@ def preview(lines: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _packed(records: Iterator[tuple]) -> Iterator[bytes]:
+    """The records, a hundred in each compressed block."""
+    for some in batched(records, 100):
+        yield zlib.compress(json.dumps(some).encode())
+
+
 def print_records(rows: DataFrame, batch_id: int) -> None:
-    """Print the records of a preview in order, whole."""
-    for row in rows.orderBy("batch_start", "pos").toLocalIterator():
-        print(f"{row.batch_start} {row.pos}/{row.records} {row.domain} {row.url} {row.title}\n{row.content}")
+    """Print the records of a preview in order, whole.  They reach the console's
+    process compressed, one partition at a time."""
+    fields = [F.unix_seconds("batch_start"), "pos", "records", "domain", "url", "title", "content"]
+    for block in rows.orderBy("batch_start", "pos").select(*fields).rdd.mapPartitions(_packed).toLocalIterator():
+        for start, pos, records, domain, url, title, content in json.loads(zlib.decompress(block)):
+            print(f"{dt.datetime.fromtimestamp(start)} {pos}/{records} {domain} {url} {title}\n{content}")
 
 
 def stream_preview(
