@@ -214,7 +214,7 @@ def stream_word_count(spark, feed_dir, out, rejects, checkpoint, trigger=None, m
     """Word counts of each interval; lines without a usable record go to ``rejects``."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        write_batch(batch_rejects(lines), rejects, batch_id)
+        write_batch(batch_rejects(lines), rejects, batch_id, by_interval=False)
         write_batch(batch_word_counts(lines), out, batch_id)
 
     return run_on_decoded(feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
@@ -235,14 +235,14 @@ def stream_rejects(spark, feed_dir, out, checkpoint, trigger=None, max_files_per
     """Quarantine undecodable or content-less lines with their line numbers."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        write_batch(batch_rejects(numbered(lines, lines.filter("NOT ok"))), out, batch_id)
+        write_batch(batch_rejects(numbered(lines, lines.filter("NOT ok"))), out, batch_id, by_interval=False)
 
     return run_on_decoded(placed_feed_stream(spark, feed_dir, max_files_per_trigger), handle, checkpoint, trigger)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
     """Lines quarantined by ``stream_rejects``."""
-    rows = read_batches(spark, out, "file_name string, line_no int, reason string, value string")
+    rows = read_batches(spark, out, "file_name string, line_no int, reason string, value string", by_interval=False)
     return rows.select("file_name", "line_no", "batch_start", "reason", "value")
 
 
@@ -296,7 +296,7 @@ def stream_to_catalog(spark, feed_dir, out, rejects, checkpoint, trigger=None, m
         rows = batch_catalog_rows(lines, dt.datetime.now(dt.timezone.utc))
         too_long = rows.filter("reason IS NOT NULL")
         bad = batch_rejects(lines)
-        write_batch(bad.unionByName(too_long.select(bad.columns)), rejects, batch_id)
+        write_batch(bad.unionByName(too_long.select(bad.columns)), rejects, batch_id, by_interval=False)
         write_batch(
             rows.filter("reason IS NULL").select("domain", "url", "title", "date_published", "date_stored", "body_key"),
             out,
