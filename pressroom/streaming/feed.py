@@ -445,7 +445,7 @@ def stream_new_articles(spark, feed_dir, known_urls: DataFrame, out, checkpoint,
         if not fresh.isEmpty():
             # The state keeps urls only; the few files that brought new ones are read again.
             lines = lines_of(fresh).persist()
-            write_batch(first_records(fresh, lines), out, batch_id)
+            write_batch(first_records(fresh, lines), out, batch_id, by_interval=False)
             lines.unpersist()
         fresh.unpersist()
 
@@ -455,7 +455,7 @@ def stream_new_articles(spark, feed_dir, known_urls: DataFrame, out, checkpoint,
 def read_new_articles(spark: SparkSession, out: str) -> DataFrame:
     """First sightings written by ``stream_new_articles``."""
     columns = "url string, file_name string, line_no int, domain string, title string"
-    rows = read_batches(spark, out, columns)
+    rows = read_batches(spark, out, columns, by_interval=False)
     return rows.select("url", "batch_start", "file_name", "line_no", "domain", "title")
 
 
