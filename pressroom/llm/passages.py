@@ -37,8 +37,8 @@ MIN_PASSAGE_WORDS = 30
 GAP = 6
 # Characters around a row that are compared at first; rows that go on get more.
 MARGIN = 1000
-# Words of either text that an edit may replace, the smallest edits first.
-EDITS = sorted(((x, y) for x in range(9) for y in range(9) if x or y), key=sum)
+# Words of either text that an edit may replace.
+EDITED_WORDS = 8
 # Different paragraphs of one band that a task compares at once; more are
 # compared block by block.
 BLOCK = 20_000
@@ -50,7 +50,10 @@ UNITS_AT_ONCE = 20_000
 _SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_UNIT = "doc_id long, place int, start int, end int, first_word int, end_word int, node long, bands array<long>"
+_BANDS = [f"band_{i}" for i in range(BANDS)]
+_UNIT = ", ".join(
+    ["doc_id long, place int, start int, end int, first_word int, end_word int, node long", *[f"{band} long" for band in _BANDS]]
+)
 
 
 def runs(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -69,12 +72,14 @@ def cuts(hashes: np.ndarray) -> np.ndarray:
     A paragraph begins at each pair of words whose hash is the least among those of
     the ``REACH`` pairs on either side.
     """
-    edge = np.full(REACH, 2**64 - 1, dtype=np.uint64)
-    around = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, runs(hashes, 2), edge]), 2 * REACH + 1)
-    own = around[:, REACH]
-    least = (own < around[:, :REACH].min(axis=1)) & (own <= around[:, REACH + 1 :].min(axis=1))
+    count = len(hashes)
+    pairs = np.full(count + 2 * REACH, 2**64 - 1, dtype=np.uint64)
+    pairs[REACH:-REACH] = own = runs(hashes, 2)
+    # The least of each pair and the REACH - 1 after it.
+    lowest = reduce(np.minimum, [pairs[i : i + count + REACH + 1] for i in range(REACH)])
+    least = (own < lowest[:count]) & (own <= lowest[REACH + 1 :])
     least[0] = True
-    return np.append(np.flatnonzero(least), len(hashes))
+    return np.append(np.flatnonzero(least), count)
 
 
 def shingles(text: str) -> list[int]:
@@ -91,7 +96,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text in zip(docs["doc_id"], docs["text"]):
             if text and not text.isspace():
                 held.append(_units(doc_id, text))
-                count += len(held[-1])
+                count += held[-1].shape[1]
             if count > UNITS_AT_ONCE:
                 yield _frame(held)
                 held, count = [], 0
@@ -100,27 +105,39 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _frame(held: list[np.ndarray]) -> pd.DataFrame:
-    numbers = np.concatenate(held)
-    names = ["doc_id", "place", "start", "end", "first_word", "end_word", "node"]
-    return pd.DataFrame(numbers[:, : len(names)], columns=names).assign(bands=list(numbers[:, len(names) :]))
+    return pd.DataFrame(np.concatenate(held, axis=1).T, columns=[c.split()[0] for c in _UNIT.split(", ")])
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the text's words."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    space = np.concatenate([[True], _SPACE[np.minimum(points, len(_SPACE) - 1)], [True]])
-    return np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+    if text.isascii():
+        points = np.frombuffer(text.encode(), dtype=np.uint8)
+    else:
+        points = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32), len(_SPACE) - 1)
+    space = np.ones(len(points) + 2, dtype=bool)
+    space[1:-1] = _SPACE[points]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return edges[::2], edges[1::2]
+
+
+def paragraph_hashes(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A hash of the words, in their order, from each edge to the next."""
+    place = np.arange(len(hashes)) - np.repeat(edges[:-1], np.diff(edges))
+    mixed = hashes + place.astype(np.uint64) * _FACTORS[1]
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _FACTORS[0]
+    mixed ^= mixed >> np.uint64(29)
+    return np.add.reduceat(mixed, edges[:-1])
 
 
 def _units(doc_id: int, text: str) -> np.ndarray:
-    """A row of numbers for each paragraph that has a whole shingle."""
+    """A column of numbers for each paragraph that has a whole shingle."""
     words = text.lower().split()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), dtype=">u8").astype(np.uint64)
     edges = cuts(hashes)
     long = np.diff(edges) >= SHINGLE_WORDS
     first, end = edges[:-1][long], edges[1:][long]
     starts, ends = word_places(text)
-    nodes = [xxhash.xxh64_intdigest(" ".join(words[a:b])) for a, b in zip(first.tolist(), end.tolist())]
     # Each second range lies between two paragraphs' shingles and is left out.
     ranges = np.column_stack([first, end - SHINGLE_WORDS + 1]).ravel()
     mixed = runs(hashes, SHINGLE_WORDS)
@@ -130,9 +147,12 @@ def _units(doc_id: int, text: str) -> np.ndarray:
         least = np.minimum.reduceat(values ^ (values >> np.uint64(29)), ranges)[::2]
         band = i // BAND_ROWS
         bands[band] = (bands[band] + least + np.uint64(band)) * _FACTORS[0]
-    hashed = [np.array(nodes, dtype=np.uint64).view(np.int64), *bands.view(np.int64)]
+    hashed = [paragraph_hashes(hashes, edges)[long].view(np.int64), *bands.view(np.int64)]
     owner = np.full(len(first), doc_id, dtype=np.int64)
-    return np.column_stack([owner, np.arange(len(first)), starts[first], ends[end - 1], first, end, *hashed])
+    units = np.empty((6 + len(hashed), len(first)), dtype=np.int64)
+    for i, numbers in enumerate([owner, np.arange(len(first)), starts[first], ends[end - 1], first, end, *hashed]):
+        units[i] = numbers
+    return units
 
 
 def _colliding(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,7 +227,7 @@ def met_paragraphs(units: DataFrame) -> DataFrame:
     """
     bit = F.expr("shiftleft(1L, cast(unit % 64 as int))")
     with kept_for_now(units.withColumn("row", F.monotonically_increasing_id()), "paragraphs") as units:
-        bands = units.select(F.col("row").alias("unit"), F.explode("bands").alias("hash"))
+        bands = units.select(F.col("row").alias("unit"), F.explode(F.array(*_BANDS)).alias("hash"))
         bands = bands.sortWithinPartitions("hash").withColumn("row", F.monotonically_increasing_id())
         with kept_for_now(bands, "bands") as bands:
             shared = marked_texts(bands, marked_rows(bands))
@@ -220,7 +240,7 @@ def similar_paragraphs(units: DataFrame, docs: DataFrame) -> DataFrame:
     """Links a, b between nodes (hashes of different paragraphs), whose texts are
     read from ``docs``."""
     # Copies of a paragraph are counted out before its band's rows meet in a task.
-    bands = units.select(F.explode("bands").alias("band"), "node").distinct()
+    bands = units.select(F.explode(F.array(*_BANDS)).alias("band"), "node").distinct()
     dealt = bands.repartition("band").sortWithinPartitions("band", "node")
     met = saved(dealt.mapInPandas(_colliding, "band long, node long, number long"), "collisions")
     blocks = met.groupBy("band").agg(F.floor(F.max("number") / BLOCK).alias("last"))
@@ -242,23 +262,43 @@ def similar_paragraphs(units: DataFrame, docs: DataFrame) -> DataFrame:
     return grouped.mapInPandas(_similar, "a long, b long")
 
 
+def _equal_words(a: list[str], b: list[str], i: int, j: int) -> int:
+    """How many words are the same from a[i] and b[j] on."""
+    most, same, step = min(len(a) - i, len(b) - j), 0, 64
+    while step:
+        if same + step <= most and a[i + same : i + same + step] == b[j + same : j + same + step]:
+            same += step
+        else:
+            step //= 2
+    return same
+
+
+def _smallest_edit(a: list[str], b: list[str], i: int, j: int) -> tuple[int, int] | None:
+    """How many words to skip in both, as few as possible, to where a whole shingle
+    from a[i] and b[j] on is the same again."""
+    reach = EDITED_WORDS + 1
+    if set(a[i : i + reach]).isdisjoint(b[j : j + reach]):
+        return None
+    ahead = {}
+    for y in range(min(reach, len(b) - j - SHINGLE_WORDS + 1)):
+        ahead.setdefault(tuple(b[j + y : j + y + SHINGLE_WORDS]), y)
+    skips = [(x, ahead.get(tuple(a[i + x : i + x + SHINGLE_WORDS]))) for x in range(reach)]
+    return min((skip for skip in skips if skip[1] is not None), key=sum, default=None)
+
+
 def _equal_stretches(a: list[str], b: list[str], i: int, j: int) -> Iterator[tuple[int, int, int]]:
     """From a[i] and b[j] on, where each equal stretch ends in both, and how many
     shingles the stretches have had so far."""
     common = 0
     while True:
-        begin = i
-        while i < len(a) and j < len(b) and a[i] == b[j]:
-            i, j = i + 1, j + 1
-        common += max(0, i - begin - SHINGLE_WORDS + 1)
+        same = _equal_words(a, b, i, j)
+        i, j = i + same, j + same
+        common += max(0, same - SHINGLE_WORDS + 1)
         yield i, j, common
-        for x, y in EDITS:
-            after = a[i + x : i + x + SHINGLE_WORDS]
-            if len(after) == SHINGLE_WORDS and after == b[j + y : j + y + SHINGLE_WORDS]:
-                i, j = i + x, j + y
-                break
-        else:
+        edit = _smallest_edit(a, b, i, j)
+        if edit is None:
             return
+        i, j = i + edit[0], j + edit[1]
 
 
 def alike_around(a: list[str], b: list[str], i: int, j: int) -> tuple[int, int]:

@@ -106,3 +106,27 @@ def test_each_part_stays_where_it_is_first_seen(spark, documents):
     ]
     kept = rows[1][1][found[2]["start"] : found[2]["end"]]
     assert len(kept.split()) >= len(body.split()) - 10
+
+
+def test_paragraph_hashes_tell_orders_apart():
+    a, b, c = np.random.default_rng(1).integers(0, 2**64, 3, dtype=np.uint64)
+    orders = [(a, b, b, a), (b, a, a, b), (a, b, a, b), (a, a, b, b), (a, b, c), (a, b, c)]
+    edges = np.cumsum([0, *map(len, orders)])
+    hashes = passages.paragraph_hashes(np.concatenate(orders), edges).tolist()
+    assert len(set(hashes)) == 5 and hashes[4] == hashes[5]
+
+
+def test_stretches_are_compared_as_word_by_word():
+    rnd = random.Random(3)
+    for _ in range(2000):
+        a, b = (rnd.choices("ab", k=rnd.randrange(40)) for _ in range(2))
+        a[:0] = b[:0] = common = rnd.choices("abc", k=rnd.randrange(200))
+        i = rnd.randrange(len(common) + 1)
+        same = next((n for n, (x, y) in enumerate(zip(a[i:], b[i:])) if x != y), min(len(a), len(b)) - i)
+        assert passages._equal_words(a, b, i, i) == same
+        x, y = i + same, i + same
+        edits = [
+            (p, q) for p in range(9) for q in range(9)
+            if len(a[x + p : x + p + 5]) == 5 and a[x + p : x + p + 5] == b[y + q : y + q + 5]
+        ]
+        assert passages._smallest_edit(a, b, x, y) == min(edits, key=sum, default=None)
